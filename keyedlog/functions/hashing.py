@@ -93,6 +93,7 @@ def string_hash_partition(key: Column, n: int) -> Column:
     return F.when(key.isNotNull(), F.abs(string_hash(key).cast("bigint") % F.lit(int(n))).cast("int"))
 
 
-def spread_partition(n: int, *cols: Column) -> Column:
+def spread_partition(n: int | Column, *cols: Column) -> Column:
     """A stable partition in [0, n) from other columns, used for null keys."""
-    return F.pmod(F.xxhash64(*cols), F.lit(int(n))).cast("int")
+    n = n if isinstance(n, Column) else F.lit(int(n))
+    return F.pmod(F.xxhash64(*cols), n.cast("bigint")).cast("int")
