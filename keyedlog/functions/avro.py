@@ -144,68 +144,78 @@ def spark_type(schema, names: dict | None = None) -> T.DataType:
 # ---------------------------------------------------------------------------
 # Native encoding
 
-def zigzag_varint(n: Column) -> Column:
-    """Avro int/long encoding of ``n``: zig-zag, then 7 bits per byte, low bits first."""
+def _varint_hex(n: Column) -> Column:
+    """Hex text of the Avro int/long encoding of ``n`` (zig-zag, 7 bits per byte).
+
+    Written with scalar expressions only (ten fixed 7-bit groups, kept up to
+    the highest non-zero one), so it compiles into whole-stage code.
+    """
     v = n.cast("bigint")
     z = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
-    def shifted(i):
-        return F.call_function("shiftrightunsigned", z, i * 7)
-
-    extra = F.size(F.filter(F.sequence(F.lit(1), F.lit(9)), lambda i: shifted(i) != 0))
-    count = extra + 1
-    digits = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda i: F.lpad(F.hex(shifted(i).bitwiseAND(F.lit(0x7F)).bitwiseOR(
-            F.when(i < count - 1, F.lit(0x80)).otherwise(F.lit(0)))), 2, "0"))
-    return F.unhex(F.array_join(digits, ""))
+    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10)]
+    digits = []
+    for i in range(10):
+        more = groups[i + 1] != 0 if i < 9 else F.lit(False)
+        byte = groups[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(
+            F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        digits.append(F.lpad(F.hex(byte), 2, "0"))
+    count = F.lit(1)
+    for i in range(1, 10):
+        count = count + F.when(groups[i] != 0, F.lit(1)).otherwise(F.lit(0))
+    return F.concat(*digits).substr(F.lit(1), count * 2)
 
 
-def encode_string(s: Column) -> Column:
-    data = F.encode(s, "UTF-8")
-    return F.concat(zigzag_varint(F.octet_length(data)), data)
+def zigzag_varint(n: Column) -> Column:
+    """Avro int/long encoding of ``n`` as bytes."""
+    return F.unhex(_varint_hex(n))
 
 
-def _empty() -> Column:
-    return F.lit(b"")
+def _string_hex(s: Column) -> Column:
+    data = F.encode(s, "UTF-8")
+    return F.concat(_varint_hex(F.octet_length(data)), F.hex(data))
 
 
-def _zero() -> Column:
-    return F.lit(b"\x00")
+def encode_string(s: Column) -> Column:
+    """Avro string encoding: byte length, then the UTF-8 bytes."""
+    return F.unhex(_string_hex(s))
 
 
-def encode_value(col: Column, schema, names: dict | None = None) -> Column:
-    """Avro binary encoding of a column under ``schema``, as a native expression."""
-    names = {} if names is None else names
+def _value_hex(col: Column, schema, names: dict) -> Column:
     if isinstance(schema, str):
         if schema in ("int", "long"):
-            return zigzag_varint(col)
+            return _varint_hex(col)
         if schema == "string":
-            return encode_string(col)
+            return _string_hex(col)
         if schema == "bytes":
-            return F.concat(zigzag_varint(F.octet_length(col)), col)
+            return F.concat(_varint_hex(F.octet_length(col)), F.hex(col))
         if schema == "boolean":
-            return F.when(col, F.unhex(F.lit("01"))).otherwise(_zero())
+            return F.when(col, F.lit("01")).otherwise(F.lit("00"))
         if schema == "null":
-            return _empty()
-        return encode_value(col, names[schema], names)
+            return F.lit("")
+        return _value_hex(col, names[schema], names)
     if isinstance(schema, list):
         null_at = schema.index("null")
         other_at = 1 - null_at
-        return F.when(col.isNull(), zigzag_varint(F.lit(null_at))).otherwise(
-            F.concat(zigzag_varint(F.lit(other_at)), encode_value(col, schema[other_at], names)))
+        return F.when(col.isNull(), _varint_hex(F.lit(null_at))).otherwise(
+            F.concat(_varint_hex(F.lit(other_at)), _value_hex(col, schema[other_at], names)))
     kind = schema["type"]
     if kind in ("record", "error"):
         names[schema["name"]] = schema
         names[schema["name"].rsplit(".", 1)[-1]] = schema
-        parts = [encode_value(col[f["name"]], f["type"], names) for f in schema["fields"]]
-        return F.concat(*parts) if parts else _empty()
+        parts = [_value_hex(col[f["name"]], f["type"], names) for f in schema["fields"]]
+        return F.concat(*parts) if parts else F.lit("")
     if kind == "array":
         items = schema["items"]
-        body = F.aggregate(F.transform(col, lambda x: encode_value(x, items, names)),
-                           _empty(), lambda acc, b: F.concat(acc, b))
-        return F.when(F.size(col) == 0, _zero()).otherwise(
-            F.concat(zigzag_varint(F.size(col)), body, _zero()))
-    return encode_value(col, kind, names)
+        body = F.array_join(F.transform(col, lambda x: _value_hex(x, items, names)), "")
+        # One block holding every item, then the zero that ends the array.
+        return F.when(F.size(col) == 0, F.lit("00")).otherwise(
+            F.concat(_varint_hex(F.size(col)), body, F.lit("00")))
+    return _value_hex(col, kind, names)
+
+
+def encode_value(col: Column, schema, names: dict | None = None) -> Column:
+    """Avro binary encoding of a column under ``schema``, as a native expression."""
+    return F.unhex(_value_hex(col, schema, {} if names is None else names))
 
 
 def encode_body(col: Column, schema_json: str) -> Column:

@@ -15,12 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedlog.session import checkpoint_root
+from keyedlog.session import work_location
 
 # Rows per slice of a log partition when slicing by offset.
 DEFAULT_SLICE_ROWS = 1 << 18
 
 
+def evaluate_once(df: DataFrame, fields: Column) -> DataFrame:
+    """Add the fields of struct ``fields`` as columns, computed exactly once per row.
+
+    The struct goes through a one-element ``inline``.  Catalyst does not copy a
+    generator's output back into later filters and projections, so an
+    expensive expression (a JSON parse, a validity check) referenced many
+    times downstream is still evaluated once.
+    """
+    return df.select("*", F.inline(F.array(fields)))
+
+
 def running_max_by_offset(df: DataFrame, group_cols: Sequence[str], value_col: str,
                           out_col: str, inclusive: bool = True,
                           slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
@@ -54,22 +65,24 @@ def assign_dense_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: S
 
     The rows are range-partitioned on (group, order) so every task holds one
     contiguous slice of the global order, sorted inside.  The slice and the row
-    position are stored with the rows in the checkpoint folder, which fixes the
-    numbering across recomputation and cuts the lineage.  Rows per (group,
+    position are stored with the rows as a table in the checkpoint folder,
+    which fixes the numbering across recomputation (or lost executors) and
+    cuts the lineage.  Rows per (group,
     slice) are counted, the counts are summed in slice order per group over a
     table of (groups + slices) rows, and each row's offset is its slice's start
     plus its place in the slice.  ``base`` (columns ``group_cols`` and ``base``)
     shifts a group's numbering, for appends after existing offsets.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    stored = work_location(spark, "numbered")
+    ranged.write.parquet(stored)
+    ranged = spark.read.parquet(stored)
     counts = ranged.groupBy(*group_cols, "_slice").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(

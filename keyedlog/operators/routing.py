@@ -77,16 +77,18 @@ def route_counts(keyed: DataFrame, n: int) -> DataFrame:
     """How both partitioners spread keyed messages over ``n`` partitions.
 
     One row per (partitioner, partition 0..n-1), empty partitions included:
-    messages, distinct keys and share of all messages considered.
+    messages, distinct keys and share of all messages considered.  Messages
+    are first counted per key, so each distinct key is hashed once.
     """
-    both = keyed.select("key", F.explode(F.array(
+    per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    both = per_key.select("key", "n", F.explode(F.array(
         F.struct(F.lit("murmur2").alias("partitioner"),
                  murmur2_partition(F.col("key"), n).alias("partition")),
         F.struct(F.lit("string_hash").alias("partitioner"),
                  string_hash_partition(F.col("key"), n).alias("partition")))).alias("r"))
     counts = both.groupBy(F.col("r.partitioner").alias("partitioner"),
                           F.col("r.partition").alias("partition")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("keys"))
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("keys"))
     spark = keyed.sparkSession
     grid = spark.range(n).select(F.col("id").cast("int").alias("partition"), F.explode(
         F.array(F.lit("murmur2"), F.lit("string_hash"))).alias("partitioner"))
@@ -107,10 +109,11 @@ def reroute(records: DataFrame, topic: str, n: int) -> DataFrame:
     """Copy records into a topic of ``n`` partitions by key hash, keeping each key's order.
 
     Offsets follow (timestamp, source partition, source offset), so two records
-    of one key keep their relative order in the new partition.
+    of one key keep their relative order in the new partition.  The key is
+    hashed before copies of a source position are removed (copies are
+    identical), so hashing stays in the scan's tasks.
     """
     src = with_source_position(records.drop("topic"))
     routed = partition_by_key(src, n, ["source_partition", "source_offset"])
+    routed = routed.dropDuplicates(["source_partition", "source_offset"])
     return produce(routed, topic, ["timestamp", "source_partition", "source_offset"])
-
-

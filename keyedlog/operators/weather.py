@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedlog.operators.ordered import evaluate_once
+
 READING_FIELDS = ["temp", "pressure", "humidity", "temp_min", "temp_max"]
 CONDITION_FIELDS = ["id", "main", "description", "icon"]
 
@@ -126,9 +128,9 @@ def to_observations(responses: DataFrame, body: str = "body") -> DataFrame:
     obs = F.struct(to_long(p["id"]).alias("id"), p["name"].alias("name"),
                    extract_readings(p).alias("readings"),
                    extract_conditions(p).alias("conditions"))
-    out = parsed.withColumn("error", err)
-    out = out.withColumn("observation", F.when(F.col("error").isNull(), obs))
-    return out.drop("_parsed")
+    once = F.struct(err.alias("error"), obs.alias("_obs"))
+    out = evaluate_once(parsed, once).drop("_parsed")
+    return out.withColumn("observation", F.when(F.col("error").isNull(), F.col("_obs"))).drop("_obs")
 
 
 def flatten_observation(obs: str = "observation") -> list[Column]:

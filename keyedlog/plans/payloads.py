@@ -13,7 +13,7 @@ from keyedlog.operators.payloads import (OBSERVATION, READINGS, SCHEMA_ID, SINGL
 from keyedlog.operators.weather import READING_FIELDS
 from keyedlog.plans.weather import parsed_responses
 from keyedlog.session import work_location
-from keyedlog.sources.logs import distinct_records, read_table, select_topic
+from keyedlog.sources.logs import distinct_records, read_table, select_topic, spread_rows
 
 PAYLOADS = "weather_payloads"
 SINGLE_OBJECT_TOPIC = "weather-obs"
@@ -34,9 +34,15 @@ def payload_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
 
 def decoded_topic(spark: SparkSession, location: str, topic: str, reg: Registry,
                   reader_id: int | None = None) -> DataFrame:
-    """A weather topic with ``status``, ``writer_id`` and the observation ``record``."""
+    """A weather topic with ``status``, ``writer_id`` and the observation ``record``.
+
+    Payloads are decoded where they are read, before copies of a position are
+    removed: copies are identical, so this changes no result and keeps the
+    decoding in the scan's tasks rather than after a shuffle.
+    """
     reader_id = reader_id or reg.id_for(OBSERVATION_SUBJECT, 1)
-    return decode_frames(payload_topic(spark, location, topic), reg, FRAMING[topic], reader_id)
+    raw = spread_rows(select_topic(read_table(spark, location, PAYLOADS), topic))
+    return distinct_records(decode_frames(raw, reg, FRAMING[topic], reader_id))
 
 
 def _set_aside(spark: SparkSession, decoded: DataFrame, name: str) -> str:

@@ -5,27 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedlog.functions.hashing import string_hash_partition
 from keyedlog.operators import routing
 from keyedlog.plans.users import events_as_operations
 from keyedlog.session import work_location
-from keyedlog.sources.logs import distinct_records, read_table, select_topic
+from keyedlog.sources.logs import read_table, select_topic, spread_rows
 
 OUTBOUND = "outbound_messages"
 MESSAGE_COLUMNS = ["message_id", "key", "value", "topic", "partition", "offset", "timestamp"]
 MESSAGE_ORDER = ["timestamp", "message_id"]
 
 
-def outbound(spark: SparkSession, location: str) -> DataFrame:
-    """Messages waiting to be produced, each message once, as records."""
-    msgs = read_table(spark, location, OUTBOUND).dropDuplicates(["message_id"])
-    return msgs.select("message_id", "key", F.col("body").alias("value"),
-                       F.col("created_at").alias("timestamp"))
+def outbound(spark: SparkSession, location: str, route=None) -> DataFrame:
+    """Messages waiting to be produced, each message once, as records.
+
+    ``route`` (a DataFrame -> DataFrame function that adds ``partition``) runs
+    before repeated messages are removed, so key hashing happens in the scan's
+    tasks; repeated rows are identical and get the same partition.
+    """
+    msgs = spread_rows(read_table(spark, location, OUTBOUND)).select(
+        "message_id", "key", F.col("body").alias("value"), F.col("created_at").alias("timestamp"))
+    if route is not None:
+        msgs = route(msgs)
+    return msgs.dropDuplicates(["message_id"])
 
 
 def produce_with_default_partitioner(spark: SparkSession, location: str,
                                      topic: str = "outbound", n: int = 3) -> DataFrame:
     """Produce outbound messages to ``n`` partitions routed by murmur2 of the key."""
-    routed = routing.partition_by_key(outbound(spark, location), n, ["message_id"])
+    routed = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
     produced = routing.produce(routed, topic, MESSAGE_ORDER).select(*MESSAGE_COLUMNS)
     out = work_location(spark, "topic")
     routing.write_topic(produced, out)
@@ -35,7 +43,9 @@ def produce_with_default_partitioner(spark: SparkSession, location: str,
 def produce_with_string_hash_partitioner(spark: SparkSession, location: str,
                                          topic: str = "outbound", n: int = 3) -> DataFrame:
     """Produce outbound messages routed by the string-hash partitioner; null keys are rejected."""
-    routed, rejected = routing.partition_by_string_hash(outbound(spark, location), n)
+    msgs = outbound(spark, location, lambda m: m.withColumn(
+        "partition", string_hash_partition(F.col("key"), n)))
+    routed, rejected = msgs.where(F.col("key").isNotNull()), msgs.where(F.col("key").isNull())
     produced = routing.produce(routed, topic, MESSAGE_ORDER).select(*MESSAGE_COLUMNS)
     out = work_location(spark, "topic")
     rejected.select("message_id", F.lit("null_key").alias("reason")).write.mode(
@@ -53,8 +63,7 @@ def compare_partitioners(spark: SparkSession, location: str, n: int = 3) -> Data
 def reroute_by_key(spark: SparkSession, location: str, source_topic: str = "user-ops",
                    n: int = 12, topic: str | None = None) -> DataFrame:
     """Copy a topic into ``n`` partitions by key hash, keeping each key's order."""
-    src = distinct_records(select_topic(read_table(spark, location, "user_operations"),
-                                        source_topic))
+    src = spread_rows(select_topic(read_table(spark, location, "user_operations"), source_topic))
     moved = routing.reroute(src, topic or f"{source_topic}-rerouted", n)
     out = work_location(spark, "rerouted")
     routing.write_topic(moved, out)
@@ -72,7 +81,7 @@ def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-tex
     slots = routing.index_partitions(log, topic)
     # Number of target partitions, as a scalar subquery (no join).
     n = slots.select(F.count(F.lit(1)).cast("int")).scalar()
-    msgs = routing.partition_by_key(outbound(spark, location), n, ["message_id"])
+    msgs = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
     # Map slot 0..n-1 to the partition number: one row per partition, broadcast.
     msgs = msgs.withColumnRenamed("partition", "slot").join(F.broadcast(slots), "slot").drop("slot")
     base = routing.end_offsets(log).select("partition", "base")
@@ -84,7 +93,7 @@ def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-tex
 
 def events_to_log(spark: SparkSession, location: str, topic: str = "events", n: int = 3) -> DataFrame:
     """Number the events table into a keyed log of ``n`` partitions, offsets by event id."""
-    events = read_table(spark, location, "events")
+    events = spread_rows(read_table(spark, location, "events"))
     recs = events.select("event_id", F.col("user_id").cast("string").alias("key"),
                          F.col("event_type").alias("value"),
                          F.col("ts").cast("timestamp").alias("timestamp"))

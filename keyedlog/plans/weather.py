@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from keyedlog.operators import tables
 from keyedlog.operators.weather import flatten_observation, to_observations
 from keyedlog.session import work_location
-from keyedlog.sources.logs import read_table
+from keyedlog.sources.logs import read_table, spread_rows
 
 RESPONSES = "weather_responses"
 
 
 def parsed_responses(spark: SparkSession, location: str) -> DataFrame:
     """Every landed response with ``observation`` and ``error``."""
-    return to_observations(read_table(spark, location, RESPONSES))
+    return to_observations(spread_rows(read_table(spark, location, RESPONSES)))
 
 
 def weather_observations(spark: SparkSession, location: str) -> DataFrame:

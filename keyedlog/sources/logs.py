@@ -119,3 +119,17 @@ def to_records(df: DataFrame, key: Column, value: Column, timestamp: Column,
                keep: Iterable[str] = ()) -> DataFrame:
     """Turn any table into keyed records: ``key``, ``value``, ``timestamp``."""
     return df.select(*keep, key.alias("key"), value.alias("value"), timestamp.alias("timestamp"))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, when the scan is narrow.
+
+    A scan yields one task per file split; a few large unsplittable files
+    leave most cores idle during parsing, hashing or payload coding.  Only
+    then are rows dealt round-robin to ``defaultParallelism`` tasks; a wide
+    scan is left as it is, so at scale this adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
