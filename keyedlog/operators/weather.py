@@ -120,8 +120,12 @@ def parse_error(body: Column, parsed: Column) -> Column:
             .when(_bad_number(parsed), F.lit("bad_number")))
 
 
-def to_observations(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``observation`` (struct, null on failure) and ``error`` to a table of bodies."""
+def to_observations(responses: DataFrame, body: str = "body", on_error: str = "flag") -> DataFrame:
+    """Add ``observation`` (struct, null on failure) and ``error`` to a table of bodies.
+
+    With ``on_error="fail"`` the job stops at the first body that cannot be
+    parsed, naming the reason; the default flags it and goes on.
+    """
     parsed = responses.withColumn("_parsed", parse_responses(F.col(body)))
     p = F.col("_parsed")
     err = parse_error(F.col(body), p)
@@ -130,7 +134,12 @@ def to_observations(responses: DataFrame, body: str = "body") -> DataFrame:
                    extract_conditions(p).alias("conditions"))
     once = F.struct(err.alias("error"), obs.alias("_obs"))
     out = evaluate_once(parsed, once).drop("_parsed")
-    return out.withColumn("observation", F.when(F.col("error").isNull(), F.col("_obs"))).drop("_obs")
+    out = out.withColumn("observation", F.when(F.col("error").isNull(), F.col("_obs"))).drop("_obs")
+    if on_error == "fail":
+        out = out.withColumn("observation", F.when(
+            F.col("error").isNull(), F.col("observation")).otherwise(
+            F.raise_error(F.concat(F.lit("weather response cannot be parsed: "), F.col("error")))))
+    return out
 
 
 def flatten_observation(obs: str = "observation") -> list[Column]:

@@ -53,6 +53,28 @@ def run_available(stream: DataFrame, handler: BatchFn, checkpoint: str,
     return query
 
 
+def fan_out_handler(branches: dict[str, Callable[[DataFrame], DataFrame]], out: str) -> BatchFn:
+    """One micro-batch feeding several outputs: computed once, each branch written.
+
+    The batch is persisted so the branches share its upstream work; each
+    branch replaces its own ``out/<branch>/batch_id=N`` folder.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, make in branches.items():
+                write_batch(make(batch), f"{out}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
+def console_lines(lines: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Print a stream of ``line`` strings on the console, as the labeled printer does."""
+    return (lines.select("line").writeStream.format("console").option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def first_rows_per_group(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
