@@ -40,22 +40,29 @@ def running_max_by_offset(df: DataFrame, group_cols: Sequence[str], value_col: s
     Rows are ordered by ``offset`` within ``group_cols``.  With ``inclusive`` the
     row itself counts; otherwise only strictly lower offsets do (null when there
     are none).  Offsets are dense positions, so ``offset div slice_rows`` cuts a
-    group into slices of bounded size whatever its total size.
+    group into slices of bounded size whatever its total size.  One shuffle by
+    (group, slice) feeds both the running maximum inside each slice and the
+    slice maxima; the slice maxima (one row per slice) are combined in order
+    and joined back.
     """
     group_cols = list(group_cols)
+    keys = [*group_cols, "_slice"]
     sliced = df.withColumn("_slice", F.floor(F.col("offset") / F.lit(slice_rows)))
-    # One row per (group, slice): small, proportional to rows / slice_rows.
-    per_slice = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_slice_max"))
+    within = Window.partitionBy(*keys).orderBy("offset")
+    frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = (sliced.withColumn("_local_max", F.max(value_col).over(frame))
+             .withColumn("_slice_max", F.max(value_col).over(Window.partitionBy(*keys))))
+    per_slice = local.groupBy(*keys).agg(F.max("_slice_max").alias("_slice_max"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    prefix = per_slice.select(*group_cols, "_slice",
+    prefix = per_slice.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)],
                               F.max("_slice_max").over(before).alias("_prefix_max"))
-    within = Window.partitionBy(*group_cols, "_slice").orderBy("offset")
-    frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = sliced.withColumn("_local_max", F.max(value_col).over(frame))
-    joined = local.join(prefix, [*group_cols, "_slice"], "left")
+    # A null-safe match adds no inferred not-null filter to either side, so both
+    # uses of ``local`` keep the same plan and share one scan and shuffle.
+    cond = [local[k].eqNullSafe(prefix[f"_p{i}"]) for i, k in enumerate(keys)]
+    joined = local.drop("_slice_max").join(prefix, cond, "left")
     return joined.withColumn(out_col, F.greatest("_prefix_max", "_local_max")).drop(
-        "_slice", "_prefix_max", "_local_max")
+        "_slice", "_prefix_max", "_local_max", *[f"_p{i}" for i in range(len(keys))])
 
 
 def assign_dense_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],

@@ -64,7 +64,8 @@ def above_threshold(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Da
 
 def user_windows(records: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
     """Windowed counts over operation records, redeliveries counted once."""
-    return windowed_count(key_by_value(distinct_records(records)), size)
+    needed = records.select("value", "topic", "partition", "offset", "timestamp")
+    return windowed_count(key_by_value(distinct_records(needed)), size)
 
 
 def heavy_users(records: DataFrame, size: str = DEFAULT_SIZE,
@@ -89,7 +90,8 @@ def late_flags(records: DataFrame, size: str = DEFAULT_SIZE,
     A record is late when its window closed at least ``grace_seconds`` before
     the stream time of its partition: ``window_end <= stream_time - grace``.
     """
-    timed = with_stream_time(distinct_records(records))
+    needed = records.select("value", "topic", "partition", "offset", "timestamp")
+    timed = with_stream_time(distinct_records(needed))
     _, end = window_bounds(F.col("timestamp"), size)
     timed = timed.withColumn("window_end", end)
     late = F.col("window_end") <= F.col("stream_time") - F.make_dt_interval(
@@ -111,5 +113,5 @@ def heavy_users_exact_late(records: DataFrame, size: str = DEFAULT_SIZE,
                            grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
     """Heavy users counting only records the per-partition late rule keeps."""
     kept = late_flags(records, size, grace_seconds).where(~F.col("late"))
-    kept = kept.select(*[c for c in ("key", "value", "topic", "partition", "offset", "timestamp")])
+    kept = kept.select("value", "topic", "partition", "offset", "timestamp")
     return above_threshold(windowed_count(key_by_value(kept), size), threshold)

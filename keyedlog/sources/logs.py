@@ -55,11 +55,14 @@ def select_topic(df: DataFrame, topic: str | None) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log position; redelivered copies collapse to one.
 
-    Copies of a position are identical rows, so any copy represents it.  The
-    aggregate is keyed by position, which is close to unique, so it has no hot
-    key and combines partially before the shuffle.
+    A redelivery repeats the whole row (same position, same key, value and
+    timestamp), so removing identical rows leaves one row per position.  This
+    plans as a hash aggregate keyed by the row, which is close to unique (no
+    hot key) and combines partially before the shuffle; select the columns a
+    job needs first so the scan reads only those.  Logs whose copies might
+    disagree are checked with ``reports.positions`` (see the dedupe job).
     """
-    return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def read_topic(spark: SparkSession, location: str, table: str, topic: str | None,
