@@ -144,14 +144,21 @@ def spark_type(schema, names: dict | None = None) -> T.DataType:
 # ---------------------------------------------------------------------------
 # Native encoding
 
-def _varint_hex(n: Column) -> Column:
-    """Hex text of the Avro int/long encoding of ``n`` (zig-zag, 7 bits per byte).
+def _bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once (a one-element transform binds it).
 
-    Written with scalar expressions only (ten fixed 7-bit groups, kept up to
-    the highest non-zero one), so it compiles into whole-stage code.
+    Inside higher-order functions expressions are interpreted without common
+    subexpression elimination, so a value used many times is bound first.
     """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _zigzag(n: Column) -> Column:
     v = n.cast("bigint")
-    z = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+
+
+def _digits_hex(z: Column) -> Column:
     groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10)]
     digits = []
     for i in range(10):
@@ -165,14 +172,29 @@ def _varint_hex(n: Column) -> Column:
     return F.concat(*digits).substr(F.lit(1), count * 2)
 
 
+def _varint_hex(n: Column, bound: bool = False) -> Column:
+    """Hex text of the Avro int/long encoding of ``n`` (zig-zag, 7 bits per byte).
+
+    Scalar expressions only (ten fixed 7-bit groups, kept up to the highest
+    non-zero one), so at top level it compiles into whole-stage code.  With
+    ``bound`` (inside a lambda) the zig-zag value is bound once.
+    """
+    if bound:
+        return _bind(_zigzag(n), _digits_hex)
+    return _digits_hex(_zigzag(n))
+
+
 def zigzag_varint(n: Column) -> Column:
     """Avro int/long encoding of ``n`` as bytes."""
     return F.unhex(_varint_hex(n))
 
 
-def _string_hex(s: Column) -> Column:
-    data = F.encode(s, "UTF-8")
-    return F.concat(_varint_hex(F.octet_length(data)), F.hex(data))
+def _string_hex(s: Column, bound: bool = False) -> Column:
+    def framed(data):
+        return F.concat(_varint_hex(F.octet_length(data), bound), F.hex(data))
+    if bound:
+        return _bind(F.encode(s, "UTF-8"), framed)
+    return framed(F.encode(s, "UTF-8"))
 
 
 def encode_string(s: Column) -> Column:
@@ -180,37 +202,37 @@ def encode_string(s: Column) -> Column:
     return F.unhex(_string_hex(s))
 
 
-def _value_hex(col: Column, schema, names: dict) -> Column:
+def _value_hex(col: Column, schema, names: dict, bound: bool = False) -> Column:
     if isinstance(schema, str):
         if schema in ("int", "long"):
-            return _varint_hex(col)
+            return _varint_hex(col, bound)
         if schema == "string":
-            return _string_hex(col)
+            return _string_hex(col, bound)
         if schema == "bytes":
-            return F.concat(_varint_hex(F.octet_length(col)), F.hex(col))
+            return F.concat(_varint_hex(F.octet_length(col), bound), F.hex(col))
         if schema == "boolean":
             return F.when(col, F.lit("01")).otherwise(F.lit("00"))
         if schema == "null":
             return F.lit("")
-        return _value_hex(col, names[schema], names)
+        return _value_hex(col, names[schema], names, bound)
     if isinstance(schema, list):
         null_at = schema.index("null")
         other_at = 1 - null_at
         return F.when(col.isNull(), _varint_hex(F.lit(null_at))).otherwise(
-            F.concat(_varint_hex(F.lit(other_at)), _value_hex(col, schema[other_at], names)))
+            F.concat(_varint_hex(F.lit(other_at)), _value_hex(col, schema[other_at], names, bound)))
     kind = schema["type"]
     if kind in ("record", "error"):
         names[schema["name"]] = schema
         names[schema["name"].rsplit(".", 1)[-1]] = schema
-        parts = [_value_hex(col[f["name"]], f["type"], names) for f in schema["fields"]]
+        parts = [_value_hex(col[f["name"]], f["type"], names, bound) for f in schema["fields"]]
         return F.concat(*parts) if parts else F.lit("")
     if kind == "array":
         items = schema["items"]
-        body = F.array_join(F.transform(col, lambda x: _value_hex(x, items, names)), "")
+        body = F.array_join(F.transform(col, lambda x: _value_hex(x, items, names, True)), "")
         # One block holding every item, then the zero that ends the array.
         return F.when(F.size(col) == 0, F.lit("00")).otherwise(
-            F.concat(_varint_hex(F.size(col)), body, F.lit("00")))
-    return _value_hex(col, kind, names)
+            F.concat(_varint_hex(F.size(col), bound), body, F.lit("00")))
+    return _value_hex(col, kind, names, bound)
 
 
 def encode_value(col: Column, schema, names: dict | None = None) -> Column:
