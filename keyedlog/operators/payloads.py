@@ -152,3 +152,25 @@ def observation_fields(record: str = "record") -> list[Column]:
 
 def schema_json(registry: Registry, schema_id: int) -> dict:
     return json.loads(registry.schema(schema_id))
+
+
+def encode_avro(df: DataFrame, registry: Registry, schema_id: int) -> DataFrame:
+    """Replace a struct ``value`` with its single-object framed Avro payload."""
+    return df.withColumn("value", encode_frames(F.col("value"), registry, SINGLE_OBJECT, schema_id))
+
+
+def decode_avro(df: DataFrame, registry: Registry, reader_id: int,
+                expected: str = OBSERVATION) -> DataFrame:
+    """Decode single-object framed payloads: adds ``status``, ``writer_id``, ``record``."""
+    return decode_frames(df, registry, SINGLE_OBJECT, reader_id, expected)
+
+
+def encode_with_schema_id(df: DataFrame, registry: Registry, schema_id: int) -> DataFrame:
+    """Replace a struct ``value`` with its schema-id framed Avro payload."""
+    return df.withColumn("value", encode_frames(F.col("value"), registry, SCHEMA_ID, schema_id))
+
+
+def decode_with_schema_id(df: DataFrame, registry: Registry, reader_id: int,
+                          expected: str = OBSERVATION) -> DataFrame:
+    """Decode schema-id framed payloads, resolving each writer to the reader schema."""
+    return decode_frames(df, registry, SCHEMA_ID, reader_id, expected)

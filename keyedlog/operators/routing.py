@@ -117,3 +117,12 @@ def reroute(records: DataFrame, topic: str, n: int) -> DataFrame:
     routed = partition_by_key(src, n, ["source_partition", "source_offset"])
     routed = routed.dropDuplicates(["source_partition", "source_offset"])
     return produce(routed, topic, ["timestamp", "source_partition", "source_offset"])
+
+
+def assign_offsets(df: DataFrame, order_by: Sequence[str], base: DataFrame | None = None) -> DataFrame:
+    """Number records per (topic, partition) 0, 1, 2, ... in ``order_by`` order, after ``base``.
+
+    ``base`` has ``topic, partition, base`` (for example ``end_offsets`` of the
+    existing log) so new records continue a partition's offsets.
+    """
+    return assign_dense_offsets(df, ["topic", "partition"], order_by, "offset", base)

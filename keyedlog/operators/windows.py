@@ -115,3 +115,16 @@ def heavy_users_exact_late(records: DataFrame, size: str = DEFAULT_SIZE,
     kept = late_flags(records, size, grace_seconds).where(~F.col("late"))
     kept = kept.select("value", "topic", "partition", "offset", "timestamp")
     return above_threshold(windowed_count(key_by_value(kept), size), threshold)
+
+
+def tumbling_window(df: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
+    """Add ``window_start`` and ``window_end`` of the epoch-aligned window of each record."""
+    start, end = window_bounds(F.col("timestamp"), size)
+    return df.withColumn("window_start", start).withColumn("window_end", end)
+
+
+def drop_late(records: DataFrame, size: str = DEFAULT_SIZE,
+              grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
+    """Distinct records without those the per-partition late rule drops."""
+    flagged = late_flags(records, size, grace_seconds)
+    return flagged.where(~F.col("late")).drop("late", "window_end", "stream_time")

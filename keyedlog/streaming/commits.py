@@ -45,3 +45,13 @@ def committed_positions(spark: SparkSession, commit_log: str) -> DataFrame:
     commits = spark.read.parquet(commit_log)
     return commits.groupBy("group_id", "topic", "partition").agg(
         F.max("next_offset").alias("next_offset"))
+
+
+def consume_incrementally(stream: DataFrame, checkpoint: str, handler) -> None:
+    """Run ``handler(batch, batch_id)`` over everything new since the last run.
+
+    The checkpoint is the reader's saved position: a batch counts as read only
+    after the handler returns, so a failure replays it (at least once); a
+    handler that replaces its batch's output makes the result exactly once.
+    """
+    run_available(stream, handler, checkpoint)

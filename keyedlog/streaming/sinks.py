@@ -78,3 +78,15 @@ def console_lines(lines: DataFrame, checkpoint: str) -> StreamingQuery:
 def first_rows_per_group(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def materialize_table(changes: DataFrame, keys: Sequence[str], location: str,
+                      checkpoint: str) -> StreamingQuery:
+    """Write an update-mode table stream as a changelog under ``location``.
+
+    Each micro-batch's changed rows go to their own batch folder; the table at
+    any point is ``latest_from_changelog`` over what has been written.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, location, batch_id)
+    return run_available(changes, handle, checkpoint, output_mode="update")

@@ -54,3 +54,25 @@ def test_fail_mode_stops_on_bad_body(spark):
     df = spark.createDataFrame([(1, '{"id": 1}')], "fetch_id long, body string")
     with pytest.raises(Exception):
         to_observations(df, on_error="fail").collect()
+
+
+def test_named_operators(spark):
+    from keyedlog.functions.text import convert_text, format_records, print_labeled
+    from keyedlog.operators import reports, routing, windows
+    df = spark.createDataFrame(
+        [("k", "Cádiz", "t", 0, 3, 1_000), ("k", None, "t", 0, 4, 21_000), (None, "x", "t", 1, 0, 5)],
+        "key string, value string, topic string, partition int, offset long, ms long")
+    df = df.withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
+    back = convert_text(convert_text(df, "bytes"), "text")
+    assert [r.value for r in back.orderBy("partition", "offset").collect()] == ["Cádiz", None, "x"]
+    lines = {r.line for r in print_labeled(df, "lbl").collect()}
+    assert "[lbl]: k, Cádiz" in lines and "[lbl]: null, x" in lines
+    listed = {r.offset: r.line for r in format_records(df, "keyed").collect()}
+    assert listed[4] == "ID: kVALUE: null"
+    win = windows.tumbling_window(df).where("offset = 4").first()
+    assert (win.window_start.timestamp(), win.window_end.timestamp()) == (20.0, 40.0)
+    numbered = routing.assign_offsets(df.drop("offset"), ["timestamp"]).collect()
+    assert sorted((r.partition, r.offset) for r in numbered) == [(0, 0), (0, 1), (1, 0)]
+    progress = reports.consumer_progress(df, df.where("offset = 3"), "g").collect()
+    got = {r.partition: (r.committed_offset, r.lag) for r in progress}
+    assert got == {0: (4, 1), 1: (None, None)}
