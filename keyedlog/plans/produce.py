@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.hashing import string_hash_partition
 from keyedlog.operators import routing
-from keyedlog.plans.users import events_as_operations
 from keyedlog.session import work_location
-from keyedlog.sources.logs import read_table, select_topic, spread_rows
+from keyedlog.sources.logs import read_table, select_topic, spread_rows, utc_instant
 
 OUTBOUND = "outbound_messages"
 MESSAGE_COLUMNS = ["message_id", "key", "value", "topic", "partition", "offset", "timestamp"]
@@ -96,7 +95,7 @@ def events_to_log(spark: SparkSession, location: str, topic: str = "events", n:
     events = spread_rows(read_table(spark, location, "events"))
     recs = events.select("event_id", F.col("user_id").cast("string").alias("key"),
                          F.col("event_type").alias("value"),
-                         F.col("ts").cast("timestamp").alias("timestamp"))
+                         utc_instant(F.col("ts")).alias("timestamp"))
     routed = routing.partition_by_key(recs, n, ["event_id"])
     logged = routing.produce(routed, topic, ["event_id"])
     out = work_location(spark, "events-log")

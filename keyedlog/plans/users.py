@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.operators import windows
 from keyedlog.session import work_location
-from keyedlog.sources.logs import distinct_records, read_table, to_records
+from keyedlog.sources.logs import distinct_records, read_table, to_records, utc_instant
 
 OPERATIONS = "user_operations"
 
@@ -76,8 +76,7 @@ def events_as_operations(events: DataFrame) -> DataFrame:
     key = event_type, value = user_id as decimal text, timestamp = ts read as
     UTC.  Rows without a user or time are dropped; repeated event ids all count.
     """
-    # ts has no zone; with the session in UTC the cast reads it as UTC.
-    ts = F.col("ts").cast("timestamp")
+    ts = utc_instant(F.col("ts"))
     recs = to_records(events, F.col("event_type"), F.col("user_id").cast("string"), ts)
     return recs.where(F.col("value").isNotNull() & F.col("timestamp").isNotNull())
 

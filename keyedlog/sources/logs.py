@@ -41,12 +41,19 @@ def read_table_stream(spark: SparkSession, location: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
-    if os.path.isdir(path.removeprefix("file:")):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def select_topic(df: DataFrame, topic: str | None) -> DataFrame:
     """Records of one topic (all topics when ``topic`` is None)."""
     return df if topic is None else df.where(F.col("topic") == F.lit(topic))
@@ -118,6 +125,13 @@ def read_from_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))).drop("start")
 
 
+def utc_instant(local_time: Column) -> Column:
+    """A timestamp without time zone read as UTC, whatever the session time zone."""
+    secs = F.date_part(F.lit("SECOND"), local_time)
+    return F.make_timestamp(F.year(local_time), F.month(local_time), F.dayofmonth(local_time),
+                            F.hour(local_time), F.minute(local_time), secs, F.lit("UTC"))
+
+
 def to_records(df: DataFrame, key: Column, value: Column, timestamp: Column,
                keep: Iterable[str] = ()) -> DataFrame:
     """Turn any table into keyed records: ``key``, ``value``, ``timestamp``."""
@@ -132,7 +146,11 @@ def spread_rows(df: DataFrame) -> DataFrame:
     then are rows dealt round-robin to ``defaultParallelism`` tasks; a wide
     scan is left as it is, so at scale this adds no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
         return df.repartition(target)
     return df
