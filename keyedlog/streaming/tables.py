@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.operators.payloads import Registry, decode_frames, encode_frames
 from keyedlog.operators.weather import READING_FIELDS, to_observations
-from keyedlog.sources.logs import read_table_stream, select_topic
+from keyedlog.sources.logs import read_table_stream, select_topic, spread_rows
 from keyedlog.streaming.sinks import latest_from_changelog, read_batches, run_available, write_batch
 
 
@@ -58,7 +58,7 @@ def ingest_responses_stream(spark: SparkSession, location: str, table: str, regi
     stream = read_table_stream(spark, location, table, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = to_observations(batch).persist()
+        parsed = to_observations(spread_rows(batch)).persist()
         try:
             ok = parsed.where(F.col("error").isNull()).select(
                 "fetch_id", F.col("city").alias("key"),
