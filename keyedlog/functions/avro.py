@@ -144,105 +144,90 @@ def spark_type(schema, names: dict | None = None) -> T.DataType:
 # ---------------------------------------------------------------------------
 # Native encoding
 
-def _bind(value: Column, fn) -> Column:
-    """``fn(value)`` with ``value`` computed once (a one-element transform binds it).
+# The encoder is generated as SQL text and handed to Spark in one ``expr``
+# call: a body encoder is a large expression, and building it call by call
+# from Python costs far more than Spark's parser does.
 
-    Inside higher-order functions expressions are interpreted without common
-    subexpression elimination, so a value used many times is bound first.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
-
-
-def _zigzag(n: Column) -> Column:
-    v = n.cast("bigint")
-    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
-
-
-def _digits_hex(z: Column) -> Column:
-    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10)]
-    digits = []
-    for i in range(10):
-        more = groups[i + 1] != 0 if i < 9 else F.lit(False)
-        byte = groups[i].bitwiseAND(F.lit(0x7F)).bitwiseOR(
-            F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        digits.append(F.lpad(F.hex(byte), 2, "0"))
-    count = F.lit(1)
-    for i in range(1, 10):
-        count = count + F.when(groups[i] != 0, F.lit(1)).otherwise(F.lit(0))
-    return F.concat(*digits).substr(F.lit(1), count * 2)
+def _varint_sql(value: str) -> str:
+    """SQL for the hex text of the Avro int/long encoding of ``value``.
 
-
-def _varint_hex(n: Column, bound: bool = False) -> Column:
-    """Hex text of the Avro int/long encoding of ``n`` (zig-zag, 7 bits per byte).
-
-    Scalar expressions only (ten fixed 7-bit groups, kept up to the highest
-    non-zero one), so at top level it compiles into whole-stage code.  With
-    ``bound`` (inside a lambda) the zig-zag value is bound once.
+    Zig-zag maps the signed value to an unsigned one (bound once as ``z``);
+    it is then written 7 bits per byte, low bits first, with the high bit set
+    on every byte but the last.
     """
-    if bound:
-        return _bind(_zigzag(n), _digits_hex)
-    return _digits_hex(_zigzag(n))
-
-
-def zigzag_varint(n: Column) -> Column:
-    """Avro int/long encoding of ``n`` as bytes."""
-    return F.unhex(_varint_hex(n))
+    zig = f"(shiftleft(CAST({value} AS BIGINT), 1) ^ shiftright(CAST({value} AS BIGINT), 63))"
+    last = "size(filter(sequence(1, 9), j -> shiftrightunsigned(z, 7 * j) != 0))"
+    byte = ("lpad(hex((shiftrightunsigned(z, 7 * i) & 127) | "
+            "IF(i < 9 AND shiftrightunsigned(z, 7 * (i + 1)) != 0, 128, 0)), 2, '0')")
+    return (f"element_at(transform(array({zig}), z -> "
+            f"array_join(transform(sequence(0, {last}), i -> {byte}), '')), 1)")
 
 
-def _string_hex(s: Column, bound: bool = False) -> Column:
-    def framed(data):
-        return F.concat(_varint_hex(F.octet_length(data), bound), F.hex(data))
-    if bound:
-        return _bind(F.encode(s, "UTF-8"), framed)
-    return framed(F.encode(s, "UTF-8"))
+def _string_sql(value: str) -> str:
+    data = f"encode({value}, 'UTF-8')"
+    return (f"element_at(transform(array({data}), d -> "
+            f"concat({_varint_sql('octet_length(d)')}, hex(d))), 1)")
 
 
-def encode_string(s: Column) -> Column:
-    """Avro string encoding: byte length, then the UTF-8 bytes."""
-    return F.unhex(_string_hex(s))
-
-
-def _value_hex(col: Column, schema, names: dict, bound: bool = False) -> Column:
+def _value_sql(value: str, schema, names: dict) -> str:
     if isinstance(schema, str):
         if schema in ("int", "long"):
-            return _varint_hex(col, bound)
+            return _varint_sql(value)
         if schema == "string":
-            return _string_hex(col, bound)
+            return _string_sql(value)
         if schema == "bytes":
-            return F.concat(_varint_hex(F.octet_length(col), bound), F.hex(col))
+            return f"concat({_varint_sql(f'octet_length({value})')}, hex({value}))"
         if schema == "boolean":
-            return F.when(col, F.lit("01")).otherwise(F.lit("00"))
+            return f"IF({value}, '01', '00')"
         if schema == "null":
-            return F.lit("")
-        return _value_hex(col, names[schema], names, bound)
+            return "''"
+        return _value_sql(value, names[schema], names)
     if isinstance(schema, list):
         null_at = schema.index("null")
         other_at = 1 - null_at
-        return F.when(col.isNull(), _varint_hex(F.lit(null_at))).otherwise(
-            F.concat(_varint_hex(F.lit(other_at)), _value_hex(col, schema[other_at], names, bound)))
+        branch = _value_sql(value, schema[other_at], names)
+        return (f"IF({value} IS NULL, {_varint_sql(str(null_at))}, "
+                f"concat({_varint_sql(str(other_at))}, {branch}))")
     kind = schema["type"]
     if kind in ("record", "error"):
         names[schema["name"]] = schema
         names[schema["name"].rsplit(".", 1)[-1]] = schema
-        parts = [_value_hex(col[f["name"]], f["type"], names, bound) for f in schema["fields"]]
-        return F.concat(*parts) if parts else F.lit("")
+        parts = [_value_sql(f"{value}.`{f['name']}`", f["type"], names) for f in schema["fields"]]
+        return f"concat({', '.join(parts)})" if parts else "''"
     if kind == "array":
-        items = schema["items"]
-        body = F.array_join(F.transform(col, lambda x: _value_hex(x, items, names, True)), "")
+        depth = len(names.setdefault("__lambdas__", []))
+        names["__lambdas__"].append(1)
+        item = f"item{depth}"
+        body = f"array_join(transform({value}, {item} -> {_value_sql(item, schema['items'], names)}), '')"
         # One block holding every item, then the zero that ends the array.
-        return F.when(F.size(col) == 0, F.lit("00")).otherwise(
-            F.concat(_varint_hex(F.size(col), bound), body, F.lit("00")))
-    return _value_hex(col, kind, names, bound)
+        return (f"IF(size({value}) = 0, '00', "
+                f"concat({_varint_sql(f'size({value})')}, {body}, '00'))")
+    return _value_sql(value, kind, names)
+
+
+def encode_sql(value: str, schema) -> str:
+    """SQL text of the Avro binary encoding of the SQL expression ``value``."""
+    return f"unhex({_value_sql(value, schema, {})})"
+
+
+def zigzag_varint(n: str) -> Column:
+    """Avro int/long encoding of ``n`` (a column name or SQL expression) as bytes."""
+    return F.expr(f"unhex({_varint_sql(n)})")
+
+
+def encode_string(s: str) -> Column:
+    """Avro string encoding (byte length, then UTF-8 bytes) of a column name or SQL expression."""
+    return F.expr(f"unhex({_string_sql(s)})")
 
 
-def encode_value(col: Column, schema, names: dict | None = None) -> Column:
-    """Avro binary encoding of a column under ``schema``, as a native expression."""
-    return F.unhex(_value_hex(col, schema, {} if names is None else names))
+def encode_value(value: str, schema) -> Column:
+    """Avro binary encoding of the SQL expression ``value`` under ``schema``."""
+    return F.expr(encode_sql(value, schema))
 
 
-def encode_body(col: Column, schema_json: str) -> Column:
-    """Avro binary body of a struct column under the schema given as JSON text."""
-    return encode_value(col, json.loads(schema_json))
+def encode_body(value: str, schema_json: str) -> Column:
+    """Avro binary body of a struct (column name or SQL expression) under a schema text."""
+    return encode_value(value, json.loads(schema_json))
 
 
 def single_object_frame(body: Column, schema_json: str) -> Column:

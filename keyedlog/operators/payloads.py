@@ -132,8 +132,8 @@ def decode_frames(df: DataFrame, registry: Registry, framing: str, reader_id: in
     return out.drop("_status", "_decoded")
 
 
-def encode_frames(record: Column, registry: Registry, framing: str, schema_id: int) -> Column:
-    """A framed payload for a record column under registered schema ``schema_id``."""
+def encode_frames(record: str, registry: Registry, framing: str, schema_id: int) -> Column:
+    """A framed payload for a struct (column name or SQL expression) under schema ``schema_id``."""
     text = registry.schema(schema_id)
     body = avro.encode_body(record, text)
     if framing == SINGLE_OBJECT:
@@ -156,7 +156,7 @@ def schema_json(registry: Registry, schema_id: int) -> dict:
 
 def encode_avro(df: DataFrame, registry: Registry, schema_id: int) -> DataFrame:
     """Replace a struct ``value`` with its single-object framed Avro payload."""
-    return df.withColumn("value", encode_frames(F.col("value"), registry, SINGLE_OBJECT, schema_id))
+    return df.withColumn("value", encode_frames("value", registry, SINGLE_OBJECT, schema_id))
 
 
 def decode_avro(df: DataFrame, registry: Registry, reader_id: int,
@@ -167,7 +167,7 @@ def decode_avro(df: DataFrame, registry: Registry, reader_id: int,
 
 def encode_with_schema_id(df: DataFrame, registry: Registry, schema_id: int) -> DataFrame:
     """Replace a struct ``value`` with its schema-id framed Avro payload."""
-    return df.withColumn("value", encode_frames(F.col("value"), registry, SCHEMA_ID, schema_id))
+    return df.withColumn("value", encode_frames("value", registry, SCHEMA_ID, schema_id))
 
 
 def decode_with_schema_id(df: DataFrame, registry: Registry, reader_id: int,

@@ -33,7 +33,7 @@ def payload_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
 
 
 def decoded_topic(spark: SparkSession, location: str, topic: str, reg: Registry,
-                  reader_id: int | None = None) -> DataFrame:
+                  reader_id: int | None = None, dedupe: bool = True) -> DataFrame:
     """A weather topic with ``status``, ``writer_id`` and the observation ``record``.
 
     Payloads are decoded where they are read, before copies of a position are
@@ -42,7 +42,8 @@ def decoded_topic(spark: SparkSession, location: str, topic: str, reg: Registry,
     """
     reader_id = reader_id or reg.id_for(OBSERVATION_SUBJECT, 1)
     raw = spread_rows(select_topic(read_table(spark, location, PAYLOADS), topic))
-    return distinct_records(decode_frames(raw, reg, FRAMING[topic], reader_id))
+    decoded = decode_frames(raw, reg, FRAMING[topic], reader_id)
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def _set_aside(spark: SparkSession, decoded: DataFrame, name: str) -> str:
@@ -119,14 +120,20 @@ def _decoded_registry_ok(spark: SparkSession, location: str, reg: Registry) -> D
 
 
 def reframe_payloads(spark: SparkSession, location: str) -> DataFrame:
-    """Schema-id framed observations re-framed as single-object payloads of the reader schema."""
+    """Schema-id framed observations re-framed as single-object payloads of the reader schema.
+
+    Decoding and re-encoding run where the records are read; copies of a
+    position are removed afterwards (they are identical, and so are their
+    encodings).
+    """
     reg = registry(spark, location)
     reader = reg.id_for(OBSERVATION_SUBJECT, 1)
-    ok = _decoded_registry_ok(spark, location, reg)
+    ok = decoded_topic(spark, location, REGISTRY_TOPIC, reg, dedupe=False).where(
+        F.col("status") == "ok")
     out = ok.select("partition", "offset", "key",
-                    encode_frames(F.col("record"), reg, SINGLE_OBJECT, reader).alias("value"),
+                    encode_frames("record", reg, SINGLE_OBJECT, reader).alias("value"),
                     "timestamp")
-    return _persisted(spark, out, "reframed")
+    return _persisted(spark, out.distinct(), "reframed")
 
 
 def with_upper_name(record: Column) -> Column:
@@ -135,20 +142,29 @@ def with_upper_name(record: Column) -> Column:
 
 
 def normalize_city_names(spark: SparkSession, location: str) -> DataFrame:
-    """Observations with upper-cased city names, re-encoded under the output subject."""
+    """Observations with upper-cased city names, re-encoded under the output subject.
+
+    One pass decodes, upper-cases and re-encodes where the records are read,
+    then removes copies and stores the result; the output topic, the
+    set-aside records and the printed lines are all taken from that table.
+    """
     reg = registry(spark, location)
-    decoded = decoded_topic(spark, location, REGISTRY_TOPIC, reg)
-    _set_aside(spark, decoded, "undecodable-normalize")
-    ok = decoded.where(F.col("status") == "ok").withColumn("record", with_upper_name(F.col("record")))
     out_id = reg.latest(UPPER_SUBJECT)
+    decoded = decoded_topic(spark, location, REGISTRY_TOPIC, reg, dedupe=False)
+    upper = F.when(F.col("status") == "ok", with_upper_name(F.col("record")))
+    staged = decoded.withColumn("record", upper).withColumn(
+        "encoded", F.when(F.col("status") == "ok",
+                          encode_frames("record", reg, SCHEMA_ID, out_id)))
+    done = _persisted(spark, staged.distinct(), "normalized-stage")
+    _set_aside(spark, done, "undecodable-normalize")
+    ok = done.where(F.col("status") == "ok")
+    out = work_location(spark, "normalized")
     result = ok.select(F.col("partition").alias("source_partition"),
                        F.col("offset").alias("source_offset"), "key",
-                       encode_frames(F.col("record"), reg, SCHEMA_ID, out_id).alias("value"),
-                       "timestamp", F.col("record").alias("_record"))
-    out = work_location(spark, "normalized")
-    result.drop("_record").write.mode("overwrite").parquet(f"{out}/topic")
-    lines = result.select(labeled_line("weather-obs-upper", F.col("key"), F.col("_record"),
-                                       result.schema["_record"].dataType).alias("line"))
+                       F.col("encoded").alias("value"), "timestamp")
+    result.write.mode("overwrite").parquet(f"{out}/topic")
+    lines = ok.select(labeled_line("weather-obs-upper", F.col("key"), F.col("record"),
+                                   ok.schema["record"].dataType).alias("line"))
     lines.write.mode("overwrite").text(f"{out}/lines")
     return spark.read.parquet(f"{out}/topic")
 
@@ -164,7 +180,7 @@ def readings_records(ok: DataFrame) -> DataFrame:
 def encoded_readings(readings: DataFrame, reg: Registry) -> DataFrame:
     """Readings records framed under the readings subject (schema-id framing)."""
     rid = reg.latest(READINGS_SUBJECT)
-    value = encode_frames(F.struct(*READING_FIELDS), reg, SCHEMA_ID, rid)
+    value = encode_frames(f"struct({', '.join(READING_FIELDS)})", reg, SCHEMA_ID, rid)
     return readings.select("key", value.alias("value"), "timestamp", "source_partition",
                            "source_offset")
 
@@ -189,23 +205,38 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def city_readings(spark: SparkSession, location: str) -> DataFrame:
-    """Publish upper-cased observations and readings by city; keep the latest readings per city."""
+    """Publish upper-cased observations and readings by city; keep the latest readings per city.
+
+    One pass decodes, upper-cases and encodes both published forms where the
+    records are read; copies are removed and the result stored once, and the
+    two topics, the printed lines and the latest-readings table come from it.
+    """
     reg = registry(spark, location)
-    ok = _decoded_registry_ok(spark, location, reg)
-    out = work_location(spark, "city-readings")
-    ok = ok.withColumn("record", with_upper_name(F.col("record")))
-    ok.write.mode("overwrite").parquet(f"{out}/decoded")
-    ok = spark.read.parquet(f"{out}/decoded")
     upper_id = reg.latest(UPPER_SUBJECT)
-    upper_topic = ok.select("key", encode_frames(F.col("record"), reg, SCHEMA_ID, upper_id)
-                            .alias("value"), "timestamp", F.col("partition").alias("source_partition"),
-                            F.col("offset").alias("source_offset"))
-    upper_topic.write.mode("overwrite").parquet(f"{out}/upper-topic")
-    readings = readings_records(ok)
-    encoded_readings(readings, reg).write.mode("overwrite").parquet(f"{out}/readings-topic")
-    rec_type = ok.schema["record"].dataType
-    upper_lines = ok.select(labeled_line("weather-obs-upper", F.col("key"), F.col("record"),
-                                         rec_type).alias("line"))
+    readings_id = reg.latest(READINGS_SUBJECT)
+    ok = decoded_topic(spark, location, REGISTRY_TOPIC, reg, dedupe=False).where(
+        F.col("status") == "ok")
+    ok = ok.withColumn("record", with_upper_name(F.col("record")))
+    staged = ok.select(
+        "key", "timestamp", "partition", "offset", "record",
+        encode_frames("record", reg, SCHEMA_ID, upper_id).alias("upper_value"),
+        encode_frames("record.readings", reg, SCHEMA_ID, readings_id).alias("readings_value"))
+    out = work_location(spark, "city-readings")
+    staged.distinct().write.mode("overwrite").parquet(f"{out}/staged")
+    done = spark.read.parquet(f"{out}/staged")
+    done.select("key", F.col("upper_value").alias("value"), "timestamp",
+                F.col("partition").alias("source_partition"),
+                F.col("offset").alias("source_offset")).write.mode("overwrite").parquet(
+        f"{out}/upper-topic")
+    readings = readings_records(done)
+    # The record's name is already upper-cased, so it is the readings key as is.
+    done.select(F.col("record.name").alias("key"), F.col("readings_value").alias("value"),
+                "timestamp", F.col("partition").alias("source_partition"),
+                F.col("offset").alias("source_offset")).write.mode("overwrite").parquet(
+        f"{out}/readings-topic")
+    rec_type = done.schema["record"].dataType
+    upper_lines = done.select(labeled_line("weather-obs-upper", F.col("key"), F.col("record"),
+                                           rec_type).alias("line"))
     reading_lines = readings.select(labeled_line(
         "weather-readings", F.col("key"), F.struct(*READING_FIELDS),
         readings.select(F.struct(*READING_FIELDS)).schema[0].dataType).alias("line"))
@@ -226,14 +257,17 @@ def filtered_latest_readings(spark: SparkSession, location: str,
 def _ingest(spark: SparkSession, location: str, framing: str, topic: str) -> DataFrame:
     reg = registry(spark, location)
     schema_id = reg.id_for(OBSERVATION_SUBJECT, 1)
-    parsed = parsed_responses(spark, location)
     out = work_location(spark, f"ingest-{topic}")
+    # Parsed once into a table; rejects and produced records both come from it.
+    parsed_responses(spark, location).select(
+        "fetch_id", "city", "fetched_at", "error", "observation").write.parquet(f"{out}/parsed")
+    parsed = spread_rows(spark.read.parquet(f"{out}/parsed"))
     parsed.where(F.col("error").isNotNull()).select(
         "fetch_id", "city", "fetched_at", F.col("error").alias("reason")).write.mode(
         "overwrite").parquet(f"{out}/rejects")
     produced = parsed.where(F.col("error").isNull()).select(
         "fetch_id", F.col("city").alias("key"),
-        encode_frames(F.col("observation"), reg, framing, schema_id).alias("value"),
+        encode_frames("observation", reg, framing, schema_id).alias("value"),
         F.col("fetched_at").alias("timestamp"), F.lit(topic).alias("topic"))
     produced.write.mode("append").partitionBy("topic").parquet(f"{out}/topic")
     return spark.read.parquet(f"{out}/topic").select("fetch_id", "key", "value", "timestamp")

@@ -62,7 +62,7 @@ def ingest_responses_stream(spark: SparkSession, location: str, table: str, regi
         try:
             ok = parsed.where(F.col("error").isNull()).select(
                 "fetch_id", F.col("city").alias("key"),
-                encode_frames(F.col("observation"), registry, framing, schema_id).alias("value"),
+                encode_frames("observation", registry, framing, schema_id).alias("value"),
                 F.col("fetched_at").alias("timestamp"))
             write_batch(ok, f"{out}/topic", batch_id)
             rejects = parsed.where(F.col("error").isNotNull()).select(

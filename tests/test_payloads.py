@@ -35,8 +35,8 @@ OBS_TYPE = ("struct<id:bigint,name:string,readings:struct<temp:int,pressure:int,
 def test_encoding_matches_known_bytes(spark, schemas):
     reg = Registry({int(r.schema_id): (r.subject, int(r.version), r.schema) for r in schemas.itertuples()})
     df = spark.createDataFrame([(OBSERVATION_ROW,)], f"r {OBS_TYPE}")
-    got = df.select(encode_frames(F.col("r"), reg, SINGLE_OBJECT, 101).alias("v"),
-                    encode_frames(F.col("r"), reg, SCHEMA_ID, 101).alias("w")).first()
+    got = df.select(encode_frames("r", reg, SINGLE_OBJECT, 101).alias("v"),
+                    encode_frames("r", reg, SCHEMA_ID, 101).alias("w")).first()
     assert bytes(got.v).hex() == "c301a28adb0cbce9286a" + KNOWN_BODY
     assert bytes(got.w).hex() == "0000000065" + KNOWN_BODY
 
@@ -44,7 +44,7 @@ def test_encoding_matches_known_bytes(spark, schemas):
 def test_varints_at_edges(spark):
     values = [0, -1, 1, 63, -64, 64, 2**31 - 1, -2**31, 2**63 - 1, -2**63]
     df = spark.createDataFrame([(v,) for v in values], "n bigint")
-    got = [bytes(r.b) for r in df.select(avro.zigzag_varint(F.col("n")).alias("b")).collect()]
+    got = [bytes(r.b) for r in df.select(avro.zigzag_varint("n").alias("b")).collect()]
     for v, b in zip(values, got):
         assert avro._read_long(b, 0) == (v, len(b))
 
