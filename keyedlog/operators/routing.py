@@ -27,13 +27,13 @@ def partition_by_key(df: DataFrame, n: int | Column, spread_by: Sequence[str]) -
     of ``spread_by`` so they do not pile onto one partition.
     """
     spread = spread_partition(n, *[F.col(c) for c in spread_by])
-    return df.withColumn("partition", F.coalesce(murmur2_partition(F.col("key"), n), spread))
+    return df.withColumn("partition", F.coalesce(murmur2_partition("key", n), spread))
 
 
 def partition_by_string_hash(df: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     """Route by the custom string-hash partitioner; returns (routed, rejected null keys)."""
     routed = df.where(F.col("key").isNotNull()).withColumn(
-        "partition", string_hash_partition(F.col("key"), n))
+        "partition", string_hash_partition("key", n))
     return routed, df.where(F.col("key").isNull())
 
 
@@ -83,9 +83,9 @@ def route_counts(keyed: DataFrame, n: int) -> DataFrame:
     per_key = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     both = per_key.select("key", "n", F.explode(F.array(
         F.struct(F.lit("murmur2").alias("partitioner"),
-                 murmur2_partition(F.col("key"), n).alias("partition")),
+                 murmur2_partition("key", n).alias("partition")),
         F.struct(F.lit("string_hash").alias("partitioner"),
-                 string_hash_partition(F.col("key"), n).alias("partition")))).alias("r"))
+                 string_hash_partition("key", n).alias("partition")))).alias("r"))
     counts = both.groupBy(F.col("r.partitioner").alias("partitioner"),
                           F.col("r.partition").alias("partition")).agg(
         F.sum("n").alias("messages"), F.count(F.lit(1)).alias("keys"))

@@ -43,7 +43,7 @@ def produce_with_string_hash_partitioner(spark: SparkSession, location: str,
                                          topic: str = "outbound", n: int = 3) -> DataFrame:
     """Produce outbound messages routed by the string-hash partitioner; null keys are rejected."""
     msgs = outbound(spark, location, lambda m: m.withColumn(
-        "partition", string_hash_partition(F.col("key"), n)))
+        "partition", string_hash_partition("key", n)))
     routed, rejected = msgs.where(F.col("key").isNotNull()), msgs.where(F.col("key").isNull())
     produced = routing.produce(routed, topic, MESSAGE_ORDER).select(*MESSAGE_COLUMNS)
     out = work_location(spark, "topic")

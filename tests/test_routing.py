@@ -57,8 +57,8 @@ def test_hashes_match_python(spark):
     df = spark.createDataFrame([(k,) for k in EDGE_KEYS] + [(None,)], "key string")
     for n in (3, 7, 12):
         got = {r.key: (r.p1, r.p2) for r in df.select(
-            "key", murmur2_partition(F.col("key"), n).alias("p1"),
-            string_hash_partition(F.col("key"), n).alias("p2")).collect()}
+            "key", murmur2_partition("key", n).alias("p1"),
+            string_hash_partition("key", n).alias("p2")).collect()}
         assert got[None] == (None, None)
         for k in EDGE_KEYS:
             assert got[k] == (py_default_partition(k, n), py_string_partition(k, n)), k
@@ -67,8 +67,8 @@ def test_hashes_match_python(spark):
 def test_known_partitions(spark):
     df = spark.createDataFrame([("",), ("madrid",), ("key[0]",)], "key string")
     got = {r.key: (r.a, r.b) for r in df.select(
-        "key", murmur2_partition(F.col("key"), 3).alias("a"),
-        string_hash_partition(F.col("key"), 3).alias("b")).collect()}
+        "key", murmur2_partition("key", 3).alias("a"),
+        string_hash_partition("key", 3).alias("b")).collect()}
     assert got == {"": (0, 0), "madrid": (2, 0), "key[0]": (0, 1)}
 
 
