@@ -90,10 +90,12 @@ def exact_late_counter(size_us: int, grace_us: int):
             start = ts - np.mod(ts, size_us)
             late = start + size_us <= running - grace_us
             keep = (~late) & pdf["value"].notna().values
-            for user, s in zip(pdf["value"].values[keep], start[keep]):
-                k = (user, int(s))
-                partial[k] = partial.get(k, 0) + 1
-                touched.add(k)
+            if keep.any():
+                added = pd.DataFrame({"user": pdf["value"].values[keep], "start": start[keep]})
+                for (user, s), c in added.groupby(["user", "start"]).size().items():
+                    k = (user, int(s))
+                    partial[k] = partial.get(k, 0) + int(c)
+                    touched.add(k)
             stream_time = int(running[-1])
             last_offset = int(pdf["offset"].values[-1])
         rows = [(u, s, partial[(u, s)]) for (u, s) in touched]

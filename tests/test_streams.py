@@ -140,3 +140,9 @@ def test_manual_commit_reads_from_positions_and_commits_ends(spark, odd):
     start = dict(zip(c.partition, c.next_offset))
     want = log[log.apply(lambda r: r.offset >= start.get(r.partition, 0), axis=1)]
     assert sorted(zip(got.partition, got.offset)) == sorted(zip(want.partition, want.offset))
+
+
+def test_watermarked_stream_keeps_everything_in_one_batch(spark, odd):
+    # With all input in one micro-batch the watermark has not moved yet, so
+    # nothing is dropped and the result equals the batch count.
+    same(streams.heavy_users_streaming(spark, odd, threshold=2), users.heavy_users(spark, odd, threshold=2))
