@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "next_offset", "committed_at"]
@@ -29,15 +29,23 @@ def latest_positions_with_rewinds(commits: DataFrame) -> DataFrame:
 
     A rewind is a commit whose next offset is lower than the commit just
     before it on the same partition, in commit-time order.  Repeated identical
-    commits are removed first so they cannot look like steps.
+    commits are removed first so they cannot look like steps.  Commits are
+    numbered per (group, topic, partition) in order without a per-partition
+    window (see ``assign_dense_offsets``), and each is joined with its
+    predecessor by number, so a busy partition is never one task's work.
     """
+    from keyedlog.operators.ordered import assign_dense_offsets
+
     distinct = commits.select(*COMMIT_COLUMNS).distinct()
-    w = Window.partitionBy(*GROUP_PARTITION).orderBy("committed_at", "next_offset")
-    stepped = distinct.withColumn(
-        "_back", F.col("next_offset") < F.lag("next_offset").over(w))
+    numbered = assign_dense_offsets(distinct, GROUP_PARTITION, ["committed_at", "next_offset"],
+                                    "_seq")
+    prev = numbered.select(*GROUP_PARTITION, (F.col("_seq") + 1).alias("_seq"),
+                           F.col("next_offset").alias("_prev"))
+    stepped = numbered.join(prev, [*GROUP_PARTITION, "_seq"], "left")
     flags = stepped.groupBy(*GROUP_PARTITION).agg(
         F.max(F.struct("committed_at", "next_offset")).alias("_last"),
-        F.coalesce(F.max(F.col("_back").cast("int")), F.lit(0)).alias("_rewinds"))
+        F.max(F.coalesce(F.col("next_offset") < F.col("_prev"), F.lit(False)).cast("int"))
+        .alias("_rewinds"))
     return flags.select(*GROUP_PARTITION, "_last.next_offset", "_last.committed_at",
                         (F.col("_rewinds") > 0).alias("rewound"))
 
