@@ -101,7 +101,8 @@ def assign_dense_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: S
     else:
         start = F.col("_before")
     counts = counts.select(*group_cols, "_slice", "_first", start.alias("_start"))
-    # At most (groups + slices) rows: safe to broadcast.
-    out = ranged.join(F.broadcast(counts), [*group_cols, "_slice"])
+    # At most (groups + slices) rows; adaptive execution broadcasts it after
+    # measuring its size, and joins by shuffle when it is large.
+    out = ranged.join(counts, [*group_cols, "_slice"])
     out = out.withColumn(out_col, (F.col("_start") + F.col("_pos") - F.col("_first")).cast("bigint"))
     return out.drop("_slice", "_pos", "_first", "_start")

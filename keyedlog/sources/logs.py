@@ -118,9 +118,10 @@ def read_from_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after a per-partition start held in a DataFrame.
 
     ``positions`` has ``topic, partition, start``; partitions missing from it
-    start at 0.  It holds one row per topic partition, so it is broadcast.
+    start at 0.  It holds one row per topic partition, so adaptive execution
+    broadcasts it once its size is measured (and joins by shuffle otherwise).
     """
-    pos = F.broadcast(positions.select("topic", "partition", "start"))
+    pos = positions.select("topic", "partition", "start")
     joined = df.join(pos, ["topic", "partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))).drop("start")
 
