@@ -152,3 +152,11 @@ def test_events_to_log(spark, sf001):
         g = g.sort_values("offset")
         assert list(g["offset"]) == list(range(len(g)))
         assert g["event_id"].is_monotonic_increasing
+
+
+def test_string_hash_matches_the_jvm(spark):
+    from keyedlog.functions.hashing import string_hash
+    df = spark.createDataFrame([(k,) for k in EDGE_KEYS], "key string")
+    got = {r.key: r.h for r in df.select("key", string_hash("key").alias("h")).collect()}
+    for k in EDGE_KEYS:
+        assert got[k] == spark._jvm.java.util.Objects.hashCode(k), k
