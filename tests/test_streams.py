@@ -146,3 +146,35 @@ def test_watermarked_stream_keeps_everything_in_one_batch(spark, odd):
     # With all input in one micro-batch the watermark has not moved yet, so
     # nothing is dropped and the result equals the batch count.
     same(streams.heavy_users_streaming(spark, odd, threshold=2), users.heavy_users(spark, odd, threshold=2))
+
+
+def test_manual_commit_replays_failed_batch_and_commits_end_offsets(spark, odd, tmp_path):
+    from keyedlog.sources.commits import group_starts
+    from keyedlog.streaming import commits as commit_stream
+    loc = split_table(odd, "text_records", str(tmp_path), 4)
+    starts = group_starts(spark.read.parquet(f"{odd}/offset_commits.parquet"), "audit-reader", "free-text")
+    out, log, ck = str(tmp_path / "out"), str(tmp_path / "commits"), str(tmp_path / "ck")
+    real = commit_stream.commit_after_write_handler(starts, "audit-reader", out, log)
+    calls = {"n": 0}
+
+    def crash_before_commit(batch, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            write_batch(batch.limit(2).select("partition", "offset", "key", "value"), out, batch_id)
+            raise RuntimeError("stopped before the commit")  # made-up failure for the test
+        real(batch, batch_id)
+
+    with pytest.raises(Exception):
+        commit_stream.consume_with_commits(spark, loc, "text_records", starts, "audit-reader",
+                                           "free-text", out, log, ck, 1, handler=crash_before_commit)
+    commit_stream.consume_with_commits(spark, loc, "text_records", starts, "audit-reader",
+                                       "free-text", out, log, ck, 1)
+    got = spark.read.parquet(out).drop("batch_id")
+    assert got.count() == got.select("partition", "offset").distinct().count()
+    same(got, streams.consume_with_manual_commit(spark, odd))
+    ends = {r.partition: r.end for r in logs.read_topic(spark, odd, "free-text").groupBy("partition")
+            .agg((F.max("offset") + 1).alias("end")).collect()}
+    read = {r.partition for r in got.select("partition").distinct().collect()}
+    committed = {r.partition: r.next_offset
+                 for r in commit_stream.committed_positions(spark, log).collect()}
+    assert {p: committed[p] for p in read} == {p: ends[p] for p in read}
