@@ -114,7 +114,8 @@ def undecodable_payloads(spark: SparkSession, location: str) -> DataFrame:
                                           "status", "writer_id")
 
 
-def _decoded_registry_ok(spark: SparkSession, location: str, reg: Registry) -> DataFrame:
+def decoded_registry_records(spark: SparkSession, location: str, reg: Registry) -> DataFrame:
+    """Decodable records of the schema-id framed topic, each once, resolved to version 1."""
     decoded = decoded_topic(spark, location, REGISTRY_TOPIC, reg)
     return decoded.where(F.col("status") == "ok")
 
@@ -188,7 +189,7 @@ def encoded_readings(readings: DataFrame, reg: Registry) -> DataFrame:
 def readings_by_city(spark: SparkSession, location: str) -> DataFrame:
     """Decoded observations re-keyed by city name, written to a readings topic."""
     reg = registry(spark, location)
-    readings = readings_records(_decoded_registry_ok(spark, location, reg))
+    readings = readings_records(decoded_registry_records(spark, location, reg))
     out = work_location(spark, "readings-by-city")
     readings.write.mode("overwrite").parquet(f"{out}/table")
     readings = spark.read.parquet(f"{out}/table")
@@ -250,7 +251,7 @@ def filtered_latest_readings(spark: SparkSession, location: str,
     """Latest readings per city, kept only while the latest record passes ``predicate``."""
     predicate = predicate if predicate is not None else F.col("temp") < 290
     reg = registry(spark, location)
-    latest = latest_readings(readings_records(_decoded_registry_ok(spark, location, reg)))
+    latest = latest_readings(readings_records(decoded_registry_records(spark, location, reg)))
     return tables.filter_table(latest, predicate)
 
 
