@@ -67,7 +67,7 @@ def dedupe_replayed_records(spark: SparkSession, location: str) -> DataFrame:
     """One row per log position of the operations log; disagreeing copies are quarantined."""
     pos = reports.positions(read_table(spark, location, "user_operations"))
     out = work_location(spark, "dedupe")
-    pos.where(~F.col("consistent")).select(*POSITION, "copies").write.mode(
+    pos.where(~F.col("consistent")).select(*POSITION).distinct().write.mode(
         "overwrite").parquet(f"{out}/quarantine")
     clean = pos.where(F.col("consistent")).select(*ENVELOPE)
     clean.write.mode("overwrite").partitionBy("topic", "partition").parquet(f"{out}/log")
