@@ -48,7 +48,7 @@ def parse_responses(body: Column) -> Column:
     """The body parsed as a struct of text leaves.
 
     A field whose JSON type does not fit (an object where a list belongs) comes
-    back null and so counts as missing; the body as a whole is judged by
+    back null and so counts as missing; the body as a whole is checked with
     ``json_object_keys``, which is null unless the text is one JSON object.
     """
     return F.from_json(body, RESPONSE_SCHEMA, {"mode": "PERMISSIVE",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.text import labeled_line, upper_full
 from keyedlog.operators import tables
-from keyedlog.operators.payloads import (OBSERVATION, READINGS, SCHEMA_ID, SINGLE_OBJECT,
+from keyedlog.operators.payloads import (SCHEMA_ID, SINGLE_OBJECT,
                                          Registry, decode_frames, encode_frames,
                                          observation_fields)
 from keyedlog.operators.weather import READING_FIELDS
@@ -283,5 +283,3 @@ def ingest_weather_schema_id(spark: SparkSession, location: str) -> DataFrame:
     """Landed responses as schema-id framed observations keyed by requested city."""
     return _ingest(spark, location, SCHEMA_ID, REGISTRY_TOPIC)
 
-
-__all__ = ["OBSERVATION", "READINGS"]

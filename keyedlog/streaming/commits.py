@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.sources.commits import new_commits
-from keyedlog.sources.logs import POSITION, read_from_positions, read_table_stream, select_topic
+from keyedlog.sources.logs import read_from_positions, read_table_stream, select_topic
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
 
 
@@ -17,7 +17,7 @@ def commit_after_write_handler(starts: DataFrame, group: str, out: str, commit_l
     batch that fails before committing is replayed and its output replaced.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = read_from_positions(batch, starts).dropDuplicates(POSITION)
+        rows = read_from_positions(batch, starts).distinct()
         rows = rows.select("topic", "partition", "offset", "key", "value").persist()
         try:
             write_batch(rows.drop("topic"), out, batch_id)
@@ -37,7 +37,7 @@ def consume_with_commits(spark: SparkSession, location: str, table: str, starts:
 
 
 def consumed(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).drop("batch_id").dropDuplicates(["partition", "offset"])
+    return read_batches(spark, out).drop("batch_id").distinct()
 
 
 def committed_positions(spark: SparkSession, commit_log: str) -> DataFrame:

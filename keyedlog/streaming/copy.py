@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.text import labeled_line, upper_full
 from keyedlog.session import work_location
-from keyedlog.sources.logs import ENVELOPE, POSITION, read_table_stream, select_topic
+from keyedlog.sources.logs import ENVELOPE, read_table_stream, select_topic
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
 
 
 def copy_handler(out: str):
     """Batch handler: copies of one position collapse, then the batch output is replaced."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(POSITION), out, batch_id)
+        write_batch(batch.distinct(), out, batch_id)
     return handle
 
 
@@ -26,8 +26,12 @@ def copy_topic(spark: SparkSession, location: str, table: str, topic: str, out:
 
 
 def copied_records(spark: SparkSession, out: str) -> DataFrame:
-    """The copied topic: every position once, whatever batches overlapped."""
-    return read_batches(spark, out).drop("batch_id").dropDuplicates(POSITION)
+    """The copied topic: every position once, whatever batches overlapped.
+
+    A redelivered record is an identical row, so removing identical rows
+    leaves each position once.
+    """
+    return read_batches(spark, out).drop("batch_id").distinct()
 
 
 def stream_topic_snapshot(spark: SparkSession, location: str, table: str,
@@ -41,7 +45,7 @@ def stream_topic_snapshot(spark: SparkSession, location: str, table: str,
 def uppercase_handler(out: str, label: str):
     """Batch handler: upper-case values, write the output topic and the labeled lines."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(POSITION).select(
+        rows = batch.distinct().select(
             "key", upper_full(F.col("value")).alias("value"),
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"), "timestamp")
@@ -64,5 +68,4 @@ def uppercase_stream(spark: SparkSession, location: str, table: str, topic: str,
 
 
 def uppercased_records(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/topic").drop("batch_id").dropDuplicates(
-        ["source_partition", "source_offset"])
+    return read_batches(spark, f"{out}/topic").drop("batch_id").distinct()

@@ -75,4 +75,4 @@ def ingest_responses_stream(spark: SparkSession, location: str, table: str, regi
 
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/topic").drop("batch_id").dropDuplicates(["fetch_id"])
+    return read_batches(spark, f"{out}/topic").drop("batch_id").distinct()

@@ -4,7 +4,6 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keyedlog.functions import avro
 from keyedlog.functions.hashing import murmur2_partition, string_hash

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from keyedlog.functions.hashing import murmur2_partition, string_hash_partition
 from keyedlog.plans import produce

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same
 from keyedlog.operators.weather import to_observations
