@@ -146,3 +146,27 @@ WHERE value IS NOT NULL AND NOT (window_end <= stream_time - INTERVAL 86380 SECO
 GROUP BY 1, 2, 3
 HAVING count(*) > 200
 """
+
+
+def operation_window_counts(spark: SparkSession, location: str,
+                            size: str = windows.DEFAULT_SIZE) -> DataFrame:
+    """Records per operation (the record key) and tumbling window, redeliveries once.
+
+    The same windowed count as for users, grouped by the key the records
+    arrive with; it shows which operations drive bursts.  Null keys are dropped.
+    """
+    recs = distinct_records(operations(spark, location).select(
+        "key", "topic", "partition", "offset", "timestamp"))
+    counted = windows.windowed_count(recs, size)
+    return counted.withColumnRenamed("user", "operation")
+
+
+OPERATION_WINDOW_COUNTS_SQL = """
+SELECT "key" AS operation,
+       to_timestamp((epoch_ms("timestamp") // 20000) * 20) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 20000) * 20 + 20) AS window_end,
+       count(*) AS operations
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_operations)
+WHERE "key" IS NOT NULL
+GROUP BY 1, 2, 3
+"""

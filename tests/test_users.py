@@ -6,7 +6,7 @@ from keyedlog.plans import users
 
 @pytest.mark.parametrize("name", ["heavy_users", "windowed_user_counts", "operations_per_user",
                                   "daily_heavy_users_from_events", "late_operations",
-                                  "heavy_users_exact_late"])
+                                  "heavy_users_exact_late", "operation_window_counts"])
 def test_user_jobs_match_sql(spark, sf001, name):
     job = getattr(users, name)
     sql = getattr(users, name.upper() + "_SQL")
