@@ -16,7 +16,7 @@ from keyedlog.session import work_location
 from keyedlog.sources.commits import group_starts
 from keyedlog.sources.logs import read_table
 from keyedlog.streaming import commits as commit_stream
-from keyedlog.streaming import copy, counts
+from keyedlog.streaming import copy, counts, late
 from keyedlog.streaming import tables as stream_tables
 
 TEXT = "text_records"
@@ -74,11 +74,17 @@ def heavy_users_exact_late_stream(spark: SparkSession, location: str,
                                   size: str = windows.DEFAULT_SIZE,
                                   threshold: int = windows.DEFAULT_THRESHOLD,
                                   grace_seconds: int = windows.DEFAULT_GRACE_SECONDS) -> DataFrame:
-    """Heavy users as a stream under the exact per-partition late rule, evicting closed windows."""
+    """Heavy users as a stream under the exact per-partition late rule.
+
+    Each micro-batch carries only two numbers per log partition (stream time
+    and last offset) and writes count deltas, so no window state is held and
+    no log partition is one task's work.  ``keyedlog.streaming.counts`` has the
+    same rule as a per-partition stateful operator.
+    """
     base = work_location(spark, "exact-late-stream")
-    counts.exact_late_changelog(spark, location, OPERATIONS, f"{base}/changes",
-                                f"{base}/checkpoint", size, grace_seconds)
-    return counts.exact_late_totals(spark, f"{base}/changes", threshold)
+    late.exact_late_deltas(spark, location, OPERATIONS, f"{base}/late", f"{base}/checkpoint",
+                           size, grace_seconds)
+    return late.totals(spark, f"{base}/late", threshold)
 
 
 def latest_readings_changelog(spark: SparkSession, location: str) -> DataFrame:
@@ -102,3 +108,48 @@ def ingest_weather_stream(spark: SparkSession, location: str) -> DataFrame:
         f"{base}/out", f"{base}/checkpoint")
     return stream_tables.ingested(spark, f"{base}/out").select("fetch_id", "key", "value",
                                                                 "timestamp")
+
+
+# The streaming jobs end in the same tables as these batch queries.
+HEAVY_USERS_CHANGELOG_SQL = """
+SELECT value AS "user",
+       to_timestamp((epoch_ms("timestamp") // 20000) * 20) AS window_start,
+       to_timestamp((epoch_ms("timestamp") // 20000) * 20 + 20) AS window_end,
+       count(*) AS operations
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_operations)
+WHERE value IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) > 200
+"""
+
+HEAVY_USERS_EXACT_LATE_STREAM_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_operations),
+timed AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time,
+         to_timestamp((epoch_ms("timestamp") // 20000) * 20 + 20) AS window_end
+  FROM recs)
+SELECT value AS "user", window_end - INTERVAL 20 SECOND AS window_start, window_end,
+       count(*) AS operations
+FROM timed
+WHERE value IS NOT NULL AND NOT (window_end <= stream_time - INTERVAL 86380 SECOND)
+GROUP BY 1, 2, 3
+HAVING count(*) > 200
+"""
+
+COPY_TOPIC_STREAM_SQL = """
+SELECT "partition", "offset", "key", value, "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM text_records)
+WHERE topic = 'alerts-text'
+"""
+
+CONSUME_WITH_MANUAL_COMMIT_SQL = """
+WITH starts AS (
+  SELECT "partition", arg_max(next_offset, (committed_at, next_offset)) AS start
+  FROM offset_commits WHERE group_id = 'audit-reader' AND topic = 'free-text'
+  GROUP BY "partition")
+SELECT r."partition", r."offset", r."key", r.value
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM text_records) r
+LEFT JOIN starts s ON r."partition" = s."partition"
+WHERE r.topic = 'free-text' AND r."offset" >= coalesce(s.start, 0)
+"""

@@ -178,3 +178,53 @@ def test_manual_commit_replays_failed_batch_and_commits_end_offsets(spark, odd,
     committed = {r.partition: r.next_offset
                  for r in commit_stream.committed_positions(spark, log).collect()}
     assert {p: committed[p] for p in read} == {p: ends[p] for p in read}
+
+
+def test_delta_late_stream_over_many_batches(spark, odd, tmp_path):
+    from keyedlog.streaming import late
+    loc = split_table(odd, "user_operations", str(tmp_path), 6)
+    out, ck = str(tmp_path / "late"), str(tmp_path / "ck")
+    late.exact_late_deltas(spark, loc, "user_operations", out, ck, max_files_per_trigger=1)
+    same(late.totals(spark, out, threshold=1), users.heavy_users_exact_late(spark, odd, threshold=1))
+
+
+def test_delta_late_stream_small_log_and_restart(spark, tmp_path):
+    from keyedlog.streaming import late
+    batches = [[("a", 0), ("a", 19), ("a", 20)], [("b", 86400)], [("a", 1)], [("a", 2), ("a", 21)]]
+    folder = tmp_path / "ops.parquet"
+    folder.mkdir()
+    off = 0
+    for i, rows in enumerate(batches):
+        pdf = pd.DataFrame({"key": "op", "value": [u for u, _ in rows], "topic": "t",
+                            "partition": 0, "offset": range(off, off + len(rows)),
+                            "timestamp": pd.to_datetime([s * 1000 for _, s in rows], unit="ms", utc=True)})
+        off += len(rows)
+        pdf["partition"] = pdf["partition"].astype("int32")
+        path = folder / f"part-{i}.parquet"
+        pdf.to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ck = str(tmp_path / "late"), str(tmp_path / "ck")
+    real = late.late_rule_handler(out, "20 seconds", 86380)
+    calls = {"n": 0}
+
+    def crash_in_third(batch, batch_id):
+        calls["n"] += 1
+        real(batch, batch_id)
+        if calls["n"] == 3:
+            raise RuntimeError("stopped after writing")  # made-up failure for the test
+
+    from keyedlog.streaming.sinks import run_available
+    from keyedlog.sources.logs import read_table_stream
+    with pytest.raises(Exception):
+        run_available(read_table_stream(spark, str(tmp_path), "ops", 1), crash_in_third, ck)
+    late.exact_late_deltas(spark, str(tmp_path), "ops", out, ck, max_files_per_trigger=1)
+    got = {(r.user, r.window_start.timestamp()): r.operations
+           for r in late.totals(spark, out, threshold=0).collect()}
+    assert got == {("a", 0.0): 2, ("a", 20.0): 2, ("b", 86400.0): 1}
+
+
+@pytest.mark.parametrize("name", ["heavy_users_changelog", "heavy_users_exact_late_stream",
+                                  "copy_topic_stream", "consume_with_manual_commit"])
+def test_stream_jobs_match_sql(spark, sf001, name):
+    from compare import assert_same
+    assert_same(getattr(streams, name)(spark, sf001), getattr(streams, name.upper() + "_SQL"), sf001)
