@@ -32,11 +32,6 @@ def latest_from_changelog(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def distinct_positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows once per position, for outputs whose batches may overlap."""
-    return df.dropDuplicates(list(cols))
-
-
 def run_available(stream: DataFrame, handler: BatchFn, checkpoint: str,
                   output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop.

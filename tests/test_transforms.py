@@ -76,3 +76,25 @@ def test_named_operators(spark):
     progress = reports.consumer_progress(df, df.where("offset = 3"), "g").collect()
     got = {r.partition: (r.committed_offset, r.lag) for r in progress}
     assert got == {0: (4, 1), 1: (None, None)}
+
+
+def test_landed_responses_and_fan_out(spark, tmp_path):
+    from keyedlog.operators.weather import to_observations
+    from keyedlog.sources.responses import read_responses
+    from keyedlog.streaming.sinks import fan_out_handler
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    # made-up response bodies for the test, one pretty-printed over several lines
+    (landed / "a.json").write_text(json.dumps({"id": 1, "name": "A", "main": {
+        "temp": 1, "pressure": 2, "humidity": 3, "temp_min": 4, "temp_max": 5}, "weather": []}, indent=2))
+    (landed / "b.json").write_text("<html>502</html>")
+    bodies = read_responses(spark, str(landed))
+    parsed = {r.source_file.rsplit("/", 1)[-1]: r.error for r in to_observations(bodies).collect()}
+    assert parsed == {"a.json": None, "b.json": "not_json"}
+    out = str(tmp_path / "out")
+    handle = fan_out_handler({"ok": lambda b: b.where("error is null").select("source_file"),
+                              "bad": lambda b: b.where("error is not null").select("source_file")}, out)
+    handle(to_observations(bodies), 0)
+    handle(to_observations(bodies), 0)  # a replayed batch replaces its output
+    assert spark.read.parquet(f"{out}/ok").count() == 1
+    assert spark.read.parquet(f"{out}/bad").count() == 1
