@@ -38,16 +38,6 @@ def _logs_for_positions(spark: SparkSession, location: str) -> DataFrame:
     return all_logs(spark, location).withColumnRenamed("_value_null", "value")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
-                    partition_by: Iterable[str] = ()) -> DataFrame:
-    out = work_location(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(out)
-    return spark.read.format(fmt).load(out)
-
-
 def read_topic(spark: SparkSession, location: str, topic: str = "alerts-text",
                streaming: bool = False) -> DataFrame:
     """One topic of the text log with its envelope, each record once."""

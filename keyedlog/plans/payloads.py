@@ -28,10 +28,6 @@ def registry(spark: SparkSession, location: str) -> Registry:
     return Registry.from_table(read_table(spark, location, "registered_schemas"))
 
 
-def payload_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    return distinct_records(select_topic(read_table(spark, location, PAYLOADS), topic))
-
-
 def decoded_topic(spark: SparkSession, location: str, topic: str, reg: Registry,
                   reader_id: int | None = None, dedupe: bool = True) -> DataFrame:
     """A weather topic with ``status``, ``writer_id`` and the observation ``record``.

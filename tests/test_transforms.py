@@ -98,3 +98,38 @@ def test_landed_responses_and_fan_out(spark, tmp_path):
     handle(to_observations(bodies), 0)  # a replayed batch replaces its output
     assert spark.read.parquet(f"{out}/ok").count() == 1
     assert spark.read.parquet(f"{out}/bad").count() == 1
+
+
+def test_public_payload_and_table_helpers(spark, sf001):
+    from keyedlog.functions.avro import encode_string
+    from keyedlog.operators import payloads as pl
+    from keyedlog.operators.tables import changelog_filter
+    from keyedlog.operators.windows import drop_late
+    from keyedlog.sources.kafka import to_kafka_rows
+    reg = pl.Registry.from_table(spark.read.parquet(f"{sf001}/registered_schemas.parquet"))
+    obs = spark.createDataFrame(
+        [("madrid", (7, "Gießen", (1, 2, 3, 4, 5), [(9, "m", "d", "i")]))],
+        "key string, value struct<id:bigint,name:string,readings:struct<temp:int,pressure:int,"
+        "humidity:int,temp_min:int,temp_max:int>,conditions:array<struct<id:bigint,main:string,"
+        "description:string,icon:string>>>")
+    for enc, dec in ((pl.encode_avro, pl.decode_avro),
+                     (pl.encode_with_schema_id, pl.decode_with_schema_id)):
+        back = dec(enc(obs, reg, 101), reg, 101).first()
+        assert back.status == "ok" and back.record.name == "Gießen" and back.record.conditions[0].id == 9
+    assert bytes(spark.range(1).select(encode_string("'é'").alias("b")).first().b) == b"\x04\xc3\xa9"
+    changes = spark.createDataFrame([("a", 289), ("b", 300)], "key string, temp int")
+    got = {r.key: r.temp for r in changelog_filter(changes, transforms_pred(), ["temp"]).collect()}
+    assert got == {"a": 289, "b": None}
+    kafka = to_kafka_rows(spark.createDataFrame([("k", "v", 1)], "key string, value string, partition int"), "t")
+    assert kafka.columns == ["key", "value", "topic", "partition"]
+    assert dict(kafka.dtypes)["key"] == "binary"
+    rows = [("op", "a", "t", 0, 0, 0), ("op", "a", "t", 0, 1, 86_400_000), ("op", "a", "t", 0, 2, 1_000)]
+    df = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, ms long")
+    df = df.withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
+    kept = sorted(r.offset for r in drop_late(df, "20 seconds", 86380).collect())
+    assert kept == [0, 1]
+    assert transforms.filter_records(df, F.col("offset") > 0).count() == 2
+
+
+def transforms_pred():
+    return F.col("temp") < 290
