@@ -41,10 +41,9 @@ class Registry:
     @classmethod
     def from_table(cls, table: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> "Registry":
         """Load a registry table (``schema_id, subject, version, schema``) of bounded size."""
-        n = table.count()
-        if n > max_rows:
-            raise ValueError(f"registry has {n} schemas, more than {max_rows}")
-        rows = table.select("schema_id", "subject", "version", "schema").collect()
+        rows = table.select("schema_id", "subject", "version", "schema").limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"registry has more than {max_rows} schemas")
         return cls({int(r.schema_id): (r.subject, int(r.version), r.schema) for r in rows})
 
     def schema(self, schema_id: int) -> str:
