@@ -91,8 +91,16 @@ DEFAULT_SEEK = {0: "beginning", 1: "end", 2: 500}
 
 
 def list_from_seek_positions(spark: SparkSession, location: str, topic: str = "free-text",
-                             starts: Mapping[int, object] | None = None) -> DataFrame:
-    """Records at or after an explicit start per partition: beginning, end or an offset."""
+                             starts: Mapping[int, object] | None = None,
+                             streaming: bool = False) -> DataFrame:
+    """Records at or after an explicit start per partition: beginning, end or an offset.
+
+    Read as a stream, 'end' is the partition's end offset when the job starts,
+    so only records that land afterwards are listed for it.
+    """
+    if streaming:
+        from keyedlog.streaming.copy import seek_stream_listing
+        return seek_stream_listing(spark, location, TEXT, topic, starts or DEFAULT_SEEK)
     log = select_topic(read_table(spark, location, TEXT), topic)
     chosen = read_from_offsets(log, starts or DEFAULT_SEEK)
     return distinct_records(chosen).select("topic", "partition", "offset", "key", "value",

@@ -114,6 +114,36 @@ def read_from_offsets(df: DataFrame, starts: Mapping[int, object]) -> DataFrame:
     return df.where(start_condition(starts))
 
 
+def seek_positions(spark: SparkSession, starts: Mapping[int, object],
+                   log_now: DataFrame | None = None) -> DataFrame:
+    """Start offset per chosen partition: ``partition, start``.
+
+    'beginning' is offset 0 and an integer is itself; 'end' is the partition's
+    end offset in ``log_now`` (the log as it is when the job starts), so only
+    records added later are read.  Partitions absent from ``starts`` get no row.
+    """
+    rows = [(int(p), None if s == "end" else 0 if s == "beginning" else int(s))
+            for p, s in starts.items()]
+    pos = spark.createDataFrame(rows, "partition int, start bigint")
+    ends = [int(p) for p, s in starts.items() if s == "end"]
+    if not ends:
+        return pos
+    if log_now is None:
+        return pos.where(F.col("start").isNotNull())
+    end_now = log_now.where(F.col("partition").isin(ends)).groupBy("partition").agg(
+        (F.max("offset") + 1).alias("_end"))
+    return pos.join(end_now, "partition", "left").select(
+        "partition", F.coalesce("start", "_end", F.lit(0)).alias("start"))
+
+
+def read_from_seek(df: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's start; partitions without a start are not read.
+
+    Works on batch and streaming ``df`` (a join with the small positions table).
+    """
+    return df.join(positions, "partition").where(F.col("offset") >= F.col("start")).drop("start")
+
+
 def read_from_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after a per-partition start held in a DataFrame.
 

@@ -30,7 +30,18 @@ def commit_after_write_handler(starts: DataFrame, group: str, out: str, commit_l
 def consume_with_commits(spark: SparkSession, location: str, table: str, starts: DataFrame,
                          group: str, topic: str, out: str, commit_log: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, handler=None) -> None:
-    """Handle a topic from the group's positions in micro-batches, committing after each."""
+    """Handle a topic from the group's positions in micro-batches, committing after each.
+
+    The starting positions are fixed when the job first starts and kept beside
+    the checkpoint; later commits (including this job's own) do not move them,
+    since the checkpoint already records how far the stream has read.
+    """
+    fixed = f"{checkpoint.rstrip('/')}-starts"
+    try:
+        starts = spark.read.parquet(fixed)
+    except Exception:
+        starts.write.parquet(fixed)
+        starts = spark.read.parquet(fixed)
     stream = select_topic(read_table_stream(spark, location, table, max_files_per_trigger), topic)
     run_available(stream, handler or commit_after_write_handler(starts, group, out, commit_log),
                   checkpoint)

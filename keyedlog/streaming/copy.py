@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.text import labeled_line, upper_full
 from keyedlog.session import work_location
-from keyedlog.sources.logs import ENVELOPE, read_table_stream, select_topic
+from keyedlog.sources.logs import (ENVELOPE, read_from_seek, read_table, read_table_stream,
+                                   seek_positions, select_topic)
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
 
 
@@ -69,3 +70,31 @@ def uppercase_stream(spark: SparkSession, location: str, table: str, topic: str,
 
 def uppercased_records(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/topic").drop("batch_id").distinct()
+
+
+def seek_stream_listing(spark: SparkSession, location: str, table: str, topic: str, starts,
+                        landed_later: str | None = None, out: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """List a topic read as a stream from explicit starts per partition.
+
+    End offsets for 'end' are captured from the log when the job starts; the
+    stream then lists every record at or after each start, including records
+    that land later (in ``landed_later`` when given, else the same location).
+    """
+    base = work_location(spark, "seek-stream")
+    out = out or f"{base}/out"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    # The starts are fixed once, when the job first starts, and kept beside the
+    # checkpoint: the static side of a stream join is read again every batch,
+    # so a live end offset would move forward with the log.
+    fixed = f"{checkpoint.rstrip('/')}-starts"
+    try:
+        positions = spark.read.parquet(fixed)
+    except Exception:
+        now = select_topic(read_table(spark, location, table), topic)
+        seek_positions(spark, starts, now).write.parquet(fixed)
+        positions = spark.read.parquet(fixed)
+    stream = select_topic(read_table_stream(spark, landed_later or location, table), topic)
+    run_available(read_from_seek(stream, positions), copy_handler(out), checkpoint)
+    return copied_records(spark, out).select("topic", "partition", "offset", "key", "value",
+                                             "timestamp")

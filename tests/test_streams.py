@@ -228,3 +228,27 @@ def test_delta_late_stream_small_log_and_restart(spark, tmp_path):
 def test_stream_jobs_match_sql(spark, sf001, name):
     from compare import assert_same
     assert_same(getattr(streams, name)(spark, sf001), getattr(streams, name.upper() + "_SQL"), sf001)
+
+
+def test_seek_end_reads_only_records_added_later(spark, odd, tmp_path):
+    from keyedlog.streaming.copy import seek_stream_listing
+    src = pd.read_parquet(f"{odd}/text_records.parquet")
+    src = src[src.topic == "free-text"]
+    early = src[src.offset < src.groupby("partition").offset.transform("median")]
+    late = src.drop(early.index)
+    folder = tmp_path / "text_records.parquet"
+    folder.mkdir()
+    early.to_parquet(folder / "part-0.parquet", index=False, coerce_timestamps="us")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    starts = {0: "beginning", 1: "end"}
+    first = seek_stream_listing(spark, str(tmp_path), "text_records", "free-text", starts,
+                                out=out, checkpoint=ck)
+    ends = early.groupby("partition").offset.max() + 1
+    assert set(first.toPandas().partition) <= {0}
+    late.to_parquet(folder / "part-1.parquet", index=False, coerce_timestamps="us")
+    # the job restarts from its checkpoint; 'end' was fixed when it first started
+    got = seek_stream_listing(spark, str(tmp_path), "text_records", "free-text", starts,
+                              out=out, checkpoint=ck).toPandas()
+    allrows = src.drop_duplicates(["partition", "offset"])
+    want = allrows[(allrows.partition == 0) | ((allrows.partition == 1) & (allrows.offset >= ends[1]))]
+    assert sorted(zip(got.partition, got.offset)) == sorted(zip(want.partition, want.offset))
