@@ -25,6 +25,7 @@ def test_fingerprints_and_canonical_form_match_java(spark, schemas):
         assert int.from_bytes(avro.schema_fingerprint(text), "little") == want
 
 
+# An observation made up for the tests, and its expected Avro body.
 OBSERVATION_ROW = (3117735, "Madrid", (289, 1018, 72, 288, 291), [(500, "Rain", "light rain", "10d")])
 KNOWN_BODY = "cecafc020c4d6164726964c204f40f9001c004c60402e807085261696e146c69676874207261696e0631306400"
 OBS_TYPE = ("struct<id:bigint,name:string,readings:struct<temp:int,pressure:int,humidity:int,"

@@ -107,6 +107,7 @@ def test_public_payload_and_table_helpers(spark, sf001):
     from keyedlog.operators.windows import drop_late
     from keyedlog.sources.kafka import to_kafka_rows
     reg = pl.Registry.from_table(spark.read.parquet(f"{sf001}/registered_schemas.parquet"))
+    # an observation made up for the test
     obs = spark.createDataFrame(
         [("madrid", (7, "Gießen", (1, 2, 3, 4, 5), [(9, "m", "d", "i")]))],
         "key string, value struct<id:bigint,name:string,readings:struct<temp:int,pressure:int,"

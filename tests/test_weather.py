@@ -18,6 +18,7 @@ def test_weather_jobs_on_odd_rows(spark, odd, name):
     assert_same(getattr(weather, name)(spark, odd), getattr(weather, name.upper() + "_SQL"), odd)
 
 
+# A weather response body made up for the tests.
 BASE = {"id": 3117735, "name": "Madrid", "ignored": True,
         "main": {"temp": 289.99, "pressure": 1018, "humidity": 72, "temp_min": 288.15,
                  "temp_max": 291.48},
