@@ -59,10 +59,12 @@ def end_offsets(log: DataFrame) -> DataFrame:
 def index_partitions(log: DataFrame, topic: str) -> DataFrame:
     """Partitions of ``topic`` sorted ascending with their index ``slot`` 0..n-1.
 
-    One row per partition of a topic: a small table, numbered with a window.
+    The sorted list of a topic's partitions (one entry per partition) is a
+    scalar subquery; each partition finds its place in it.
     """
     parts = log.where(F.col("topic") == topic).select("partition").distinct()
-    return parts.withColumn("slot", (F.row_number().over(Window.orderBy("partition")) - 1).cast("int"))
+    ordered = parts.select(F.sort_array(F.collect_list("partition"))).scalar()
+    return parts.withColumn("slot", (F.array_position(ordered, F.col("partition")) - 1).cast("int"))
 
 
 def write_topic(records: DataFrame, destination: str) -> None:
