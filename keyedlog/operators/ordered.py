@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedlog.operators.joins import small_side
 from keyedlog.session import work_location
 
 # Rows per slice of a log partition when slicing by offset.
@@ -101,8 +102,7 @@ def assign_dense_offsets(df: DataFrame, group_cols: Sequence[str], order_cols: S
     else:
         start = F.col("_before")
     counts = counts.select(*group_cols, "_slice", "_first", start.alias("_start"))
-    # At most (groups + slices) rows; adaptive execution broadcasts it after
-    # measuring its size, and joins by shuffle when it is large.
-    out = ranged.join(counts, [*group_cols, "_slice"])
+    # At most (groups + slices) rows: broadcast once its size is checked.
+    out = ranged.join(small_side(counts), [*group_cols, "_slice"])
     out = out.withColumn(out_col, (F.col("_start") + F.col("_pos") - F.col("_first")).cast("bigint"))
     return out.drop("_slice", "_pos", "_first", "_start")

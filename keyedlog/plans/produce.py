@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.hashing import string_hash_partition
 from keyedlog.operators import routing
+from keyedlog.operators.joins import small_side
 from keyedlog.session import work_location
 from keyedlog.sources.logs import read_table, select_topic, spread_rows, utc_instant
 
@@ -81,9 +82,8 @@ def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-tex
     # Number of target partitions, as a scalar subquery (no join).
     n = slots.select(F.count(F.lit(1)).cast("int")).scalar()
     msgs = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
-    # Map slot 0..n-1 to the partition number: one row per partition, which
-    # adaptive execution broadcasts after measuring it.
-    msgs = msgs.withColumnRenamed("partition", "slot").join(slots, "slot").drop("slot")
+    # Map slot 0..n-1 to the partition number: one row per partition.
+    msgs = msgs.withColumnRenamed("partition", "slot").join(small_side(slots), "slot").drop("slot")
     base = routing.end_offsets(log).select("partition", "base")
     appended = routing.produce(msgs, topic, MESSAGE_ORDER, base).select(*MESSAGE_COLUMNS)
     out = work_location(spark, "appended")

@@ -141,17 +141,19 @@ def read_from_seek(df: DataFrame, positions: DataFrame) -> DataFrame:
 
     Works on batch and streaming ``df`` (a join with the small positions table).
     """
-    return df.join(positions, "partition").where(F.col("offset") >= F.col("start")).drop("start")
+    from keyedlog.operators.joins import small_side
+    return df.join(small_side(positions), "partition").where(F.col("offset") >= F.col("start")).drop("start")
 
 
 def read_from_positions(df: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after a per-partition start held in a DataFrame.
 
     ``positions`` has ``topic, partition, start``; partitions missing from it
-    start at 0.  It holds one row per topic partition, so adaptive execution
-    broadcasts it once its size is measured (and joins by shuffle otherwise).
+    start at 0.  It holds one row per topic partition, so it is broadcast
+    once its size is checked (and joined by shuffle otherwise).
     """
-    pos = positions.select("topic", "partition", "start")
+    from keyedlog.operators.joins import small_side
+    pos = small_side(positions.select("topic", "partition", "start"))
     joined = df.join(pos, ["topic", "partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0))).drop("start")
 
