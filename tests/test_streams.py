@@ -252,3 +252,29 @@ def test_seek_end_reads_only_records_added_later(spark, odd, tmp_path):
     allrows = src.drop_duplicates(["partition", "offset"])
     want = allrows[(allrows.partition == 0) | ((allrows.partition == 1) & (allrows.offset >= ends[1]))]
     assert sorted(zip(got.partition, got.offset)) == sorted(zip(want.partition, want.offset))
+
+
+def test_watermark_stream_on_small_log(spark, tmp_path):
+    # Same four micro-batches as the exact-rule test.  Spark's watermark is
+    # global and moves only between batches.  The redelivery dedupe that runs
+    # under the watermark drops rows whose time is behind it (a@1, a@2), which
+    # is stricter than the grace rule by at most one window; a plain
+    # watermarked count would have kept a@1.
+    batches = [[("a", 0), ("a", 19), ("a", 20)], [("b", 86400)], [("a", 1)], [("a", 2), ("a", 21)]]
+    folder = tmp_path / "ops.parquet"
+    folder.mkdir()
+    off = 0
+    for i, rows in enumerate(batches):
+        pdf = pd.DataFrame({"key": "op", "value": [u for u, _ in rows], "topic": "t",
+                            "partition": 0, "offset": range(off, off + len(rows)),
+                            "timestamp": pd.to_datetime([s * 1000 for _, s in rows], unit="ms", utc=True)})
+        off += len(rows)
+        pdf["partition"] = pdf["partition"].astype("int32")
+        path = folder / f"part-{i}.parquet"
+        pdf.to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
+    counts.windowed_count_changelog(spark, str(tmp_path), "ops", out, ck, "20 seconds", 86380, 1)
+    got = {(r.user, r.window_start.timestamp()): r.operations
+           for r in counts.final_counts(spark, out).collect()}
+    assert got == {("a", 0.0): 2, ("a", 20.0): 2, ("b", 86400.0): 1}
