@@ -1,20 +1,19 @@
 import os
-import time
-
-os.environ["TZ"] = "UTC"
-time.tzset()
 import sys
+import time
 from pathlib import Path
 
 import pytest
 
+# Timestamps come back from Spark as local times of this process: keep it in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from keyedlog.session import create_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from keyedlog.session import create_session
     s = create_session("keyedlog-tests", master="local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     yield s
