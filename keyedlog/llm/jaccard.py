@@ -32,6 +32,8 @@ SHINGLE = 3
 #: Linked if ``100 * intersection >= PERCENT * union``.
 PERCENT = 90
 GROUPS = 64
+#: In a long text all coarse groups fill up alike, so it is also counted in finer ones.
+FINE, LONG = 1024, 2_000
 #: Counters for how frequent shingles are in the corpus.
 COUNTERS = 1 << 18
 CHUNKS = 64
@@ -124,22 +126,24 @@ def _points(docs: DataFrame, frequency: Broadcast) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for batch in batches:
-            node, size, counts, rare = [], [], [], []
+            node, size, counts, fine, rare = [], [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist()):
                 n = len(s)
                 size.append(n)
                 node.append(_name(s) if n else None)
-                counts.append(np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                              .astype(np.int32).tobytes())
+                groups = np.bincount((s % np.uint64(FINE)).astype(np.int64), minlength=FINE)
+                counts.append(groups.reshape(-1, GROUPS).sum(axis=0).astype(np.int32).tobytes())
+                fine.append(groups.astype(np.int32).tobytes() if n >= LONG else None)
                 order = np.lexsort((s, often[(s >> np.uint64(46)).astype(np.int64)]))
                 rare.append(s[order[:n + PERCENT * n // -100 + 1]].view(np.int64) if n else ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
-                 pa.array(counts, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                ["id", "node", "size", "counts", "rare"])
+                 pa.array(counts, pa.binary()), pa.array(fine, pa.binary()),
+                 pa.array(rare, pa.list_(pa.int64()))],
+                ["id", "node", "size", "counts", "fine", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, node long, size long, counts binary, "
+    return docs.mapInArrow(describe, f"id {kind}, node long, size long, counts binary, fine binary, "
                                      "rare array<long>")
 
 
@@ -199,7 +203,13 @@ def _search_pages(rows: DataFrame) -> DataFrame:
         def pairs(page: pa.Table) -> Iterator[pa.RecordBatch]:
             node = page["node"].to_numpy()
             counts = np.frombuffer(b"".join(page["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+            fine = {i: np.frombuffer(f, np.int32)
+                    for i, f in enumerate(page["fine"].to_pylist()) if f is not None}
             for x, y in search_page(page["size"].to_numpy(), page["part"].to_numpy(), counts):
+                fits = np.array([i not in fine or j not in fine or _allowed(
+                    np.minimum(fine[i], fine[j]).sum(), fine[i].sum() + fine[j].sum())
+                    for i, j in zip(x, y, strict=True)])
+                x, y = x[fits], y[fits]
                 a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -283,7 +293,8 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         # members of the largest part stand in one share of the page, all others in every share
         "share", F.explode(F.when(F.col("part") == F.col("main.part"), F.array(own))
                            .otherwise(F.sequence(F.lit(0), shares - 1))))
-        .join(counts, "node").select("page", "share", "node", "size", "part", "counts"))
+        .join(nodes.select("node", "counts", "fine"), "node")
+        .select("page", "share", "node", "size", "part", "counts", "fine"))
     more = verified(_search_pages(rest), "more")
     parts = components(links.union(more))
 

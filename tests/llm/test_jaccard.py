@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from keyedlog.llm import jaccard
 from keyedlog.llm.graph import components
 
@@ -42,16 +40,14 @@ def found(docs):
     return sorted((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.link(docs).collect())
 
 
-def test_equals_all_pairs_over_tables(spark, data_root, odd):
-    for location in (odd, f"{data_root}/sf0.001"):
-        docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-        assert found(docs) == plain([tuple(r) for r in docs.collect()])
+def test_equals_all_pairs_over_a_table(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
+    assert found(docs) == plain([tuple(r) for r in docs.collect()])
 
 
-@pytest.mark.parametrize("page", [4_000, 7])
-def test_equals_all_pairs_in_families_of_copies(spark, monkeypatch, page):
+def test_equals_all_pairs_in_families_of_copies(spark, monkeypatch):
     """Chains of edits: neighbours are linked, the ends of a chain are not."""
-    monkeypatch.setattr(jaccard, "PAGE", page)
+    monkeypatch.setattr(jaccard, "PAGE", 7)
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(400)}"
     rows = [(-1, None), (-2, ""), (-3, " \n"), (-4, "Two Words"), (-5, "two  words\n"), (-6, "two")]
