@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedlog.llm.arrow import small_batches
+from keyedlog.llm.text import sample
 
 BUCKETS = 1 << 15
-#: Labelled documents that the models are learned from, at most; those with the smallest hashes.
+#: Number of labelled documents that the models are learned from, chosen by a hash of their text.
 SAMPLE = 4_000
 ROUNDS = 8
 #: Languages that a document may mix.
@@ -111,8 +112,8 @@ class Models:
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Models:
     """Models from a bounded sample of labelled rows; rows without text or language are left out."""
-    rows = (labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).dropna()
-            .orderBy(F.xxhash64("t"), "l").limit(SAMPLE).toPandas())
+    known = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).dropna()
+    rows = sample(known, "t", SAMPLE).toPandas()
     return Models.learn(rows["t"].tolist(), rows["l"].tolist())
 
 

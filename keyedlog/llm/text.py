@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -80,3 +80,14 @@ def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end`` joined by commas, in the order given."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def sample(rows: DataFrame, text: str, n: int) -> DataFrame:
+    """About ``n`` different rows, or all if there are fewer, chosen by a hash of their text.
+
+    The choice is the same in every run, and copies of one text count once, so
+    the sample stays small whatever is repeated.
+    """
+    total = max(rows.count(), 1)
+    chosen = F.pmod(F.xxhash64(text, F.lit(7)), F.lit(1_000_000)) < int(min(1.0, n / total) * 1_000_000)
+    return rows.where(chosen).distinct()
