@@ -392,4 +392,5 @@ def body_decoder(schemas: dict[int, str], reader_json: str):
                 recs.append(None)
         return pd.DataFrame({"ok": oks, "record": recs})
 
-    return decode
+    # A deterministic function would be copied into filters on its result and run twice.
+    return decode.asNondeterministic()

@@ -107,7 +107,7 @@ def classify(value: Column, registry: Registry, framing: str,
               .when(found.isNull(), F.lit("unknown_schema"))
               .when(~found.isin(wanted), F.lit("wrong_schema")))
     writer = F.when(value.isNotNull() & marker_ok & ~short, found)
-    body = F.substring(value, header + 1, 1 << 30)
+    body = F.substr(value, F.lit(header + 1))
     return status, writer, body
 
 

@@ -55,15 +55,19 @@ def parse_responses(body: Column) -> Column:
                                                "columnNameOfCorruptRecord": "_corrupt"})
 
 
+# A decimal number; words such as NaN, type suffixes and hexadecimal digits are not numbers.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(text: Column) -> Column:
-    return F.trim(text).try_cast(T.DoubleType())
+    t = F.trim(text)
+    return F.when(F.regexp_like(t, F.lit(DECIMAL)), t.try_cast(T.DoubleType()))
 
 
 def to_int(text: Column) -> Column:
-    """A decimal number as text to int: truncated toward zero, saturated, NaN as 0."""
+    """A decimal number as text to int: truncated toward zero, saturated."""
     d = _number(text)
     return (F.when(d.isNull(), F.lit(None).cast("int"))
-            .when(F.isnan(d), F.lit(0))
             .when(d >= F.lit(float(INT_MAX)), F.lit(INT_MAX))
             .when(d <= F.lit(float(INT_MIN)), F.lit(INT_MIN))
             .otherwise(d.cast("int")))
@@ -72,10 +76,10 @@ def to_int(text: Column) -> Column:
 def to_long(text: Column) -> Column:
     """A decimal number as text to bigint, exact for integral values beyond 2^53."""
     t = F.trim(text)
-    exact = t.try_cast(T.DecimalType(38, 6)).try_cast(T.LongType())
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+    exact = whole.try_cast(T.LongType())
     d = _number(t)
-    approx = (F.when(F.isnan(d), F.lit(0).cast("bigint"))
-              .when(d >= F.lit(float(LONG_MAX)), F.lit(LONG_MAX))
+    approx = (F.when(d >= F.lit(float(LONG_MAX)), F.lit(LONG_MAX))
               .when(d <= F.lit(float(LONG_MIN)), F.lit(LONG_MIN))
               .otherwise(d.cast("bigint")))
     return F.coalesce(exact, F.when(d.isNotNull(), approx))
@@ -112,10 +116,21 @@ def _bad_number(parsed: Column) -> Column:
     return bad | F.coalesce(bad_item, F.lit(False))
 
 
+def _one_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    Spark's JSON functions stop after the first value and accept single quotes.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    unquoted = F.regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"', "")
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone
+                      & ~F.contains(unquoted, F.lit("'")), F.lit(False))
+
+
 def parse_error(body: Column, parsed: Column) -> Column:
     """First reason a body cannot become an observation, or null."""
     return (F.when(body.isNull(), F.lit("null_body"))
-            .when(F.json_object_keys(body).isNull(), F.lit("not_json"))
+            .when(~_one_object(body), F.lit("not_json"))
             .when(_missing(parsed), F.lit("missing_field"))
             .when(_bad_number(parsed), F.lit("bad_number")))
 

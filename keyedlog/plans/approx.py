@@ -8,6 +8,8 @@ only sketches cross the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from keyedlog.sources.logs import distinct_records
 
 # Relative standard error of the distinct-count sketch (well inside 2%).
 DISTINCT_RSD = 0.01
-# Items the frequent-items sketch tracks; its count error is a few parts in
-# 10^4 of all records, and it returns at most TOP_ITEMS candidates.
-TRACKED_ITEMS = 16384
-TOP_ITEMS = 1000
+# The frequent-items sketch tracks this many items for each one that can reach
+# the asked share, which keeps its count error within a few percent of the cut.
+TRACKED_PER_ITEM = 160
+MAX_TRACKED_ITEMS = 1_000_000
 # Quantile summary accuracy: rank error about 1/accuracy of the population.
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -40,13 +42,18 @@ def approx_top_users(spark: SparkSession, location: str, share: float = 0.01) ->
 
     One pass computes the record count and a frequent-items sketch of users;
     candidates are kept when their estimate reaches 95% of the cut, which
-    admits every user at the cut and no user 10% below it.
+    admits every user at the cut and no user 10% below it.  The sketch grows
+    with ``1 / share``; a share too small for the largest sketch is an error.
     """
+    most = math.ceil(1 / (0.9 * share))
+    tracked = most * TRACKED_PER_ITEM
+    if tracked > MAX_TRACKED_ITEMS:
+        raise ValueError(f"a share of {share} needs more than {MAX_TRACKED_ITEMS} tracked items")
     recs = distinct_records(operations(spark, location)).where(F.col("value").isNotNull())
     summary = recs.agg(
         F.count(F.lit(1)).alias("n"),
-        F.call_function("approx_top_k", F.col("value"), F.lit(TOP_ITEMS),
-                        F.lit(TRACKED_ITEMS)).alias("top"))
+        F.call_function("approx_top_k", F.col("value"), F.lit(most),
+                        F.lit(tracked)).alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.col("n") * F.lit(share * 0.95)).select(
         F.col("t.item").alias("user"), F.col("t.count").cast("double").alias("operations_estimate"))

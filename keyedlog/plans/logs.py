@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions import text
 from keyedlog.operators import reports, tables
-from keyedlog.session import work_location
+from keyedlog.session import path_exists, work_location
 from keyedlog.sources import commits as commit_log
 from keyedlog.sources.logs import (ENVELOPE, POSITION, distinct_records, read_from_offsets,
                                    read_from_positions, read_partitions, read_table,
@@ -114,10 +114,21 @@ WHERE topic = 'free-text' AND ("partition" = 0 OR ("partition" = 2 AND "offset"
 """
 
 
-def list_subscribed_records(spark: SparkSession, location: str, group: str = "listing-app",
-                            topic: str = "free-text") -> DataFrame:
-    """A group reads a topic from its committed positions and commits its new positions."""
+def _commits(spark: SparkSession, location: str, saved: str | None) -> DataFrame:
+    """The commit log of the tables, with the commits that jobs have saved since."""
     commits = read_table(spark, location, COMMITS)
+    if saved and path_exists(spark, saved):
+        return commits.unionByName(spark.read.parquet(saved))
+    return commits
+
+
+def list_subscribed_records(spark: SparkSession, location: str, group: str = "listing-app",
+                            topic: str = "free-text", saved: str | None = None) -> DataFrame:
+    """A group reads a topic from its committed positions and commits its new positions.
+
+    ``saved`` is a commit log that lasts between runs: the next run starts there.
+    """
+    commits = _commits(spark, location, saved)
     log = select_topic(read_table(spark, location, TEXT), topic)
     listed = distinct_records(read_from_positions(log, commit_log.group_starts(commits, group, topic)))
     listed = listed.select("topic", "partition", "offset", "key", "value",
@@ -125,7 +136,7 @@ def list_subscribed_records(spark: SparkSession, location: str, group: str = "li
     out = work_location(spark, "subscribed")
     listed.write.mode("overwrite").parquet(f"{out}/listing")
     result = spark.read.parquet(f"{out}/listing")
-    commit_log.new_commits(result, group).write.mode("append").parquet(f"{out}/commits")
+    commit_log.new_commits(result, group).write.mode("append").parquet(saved or f"{out}/commits")
     return result
 
 
@@ -194,12 +205,13 @@ FROM {_DISTINCT.format(t="text_records")} WHERE topic = 'free-text'
 """
 
 
-def compact_topic(spark: SparkSession, location: str, topic: str = "free-text") -> DataFrame:
+def compact_topic(spark: SparkSession, location: str, topic: str = "free-text",
+                  out: str | None = None) -> DataFrame:
     """Latest value per key of a topic; a null value deletes; the snapshot is rewritten."""
     recs = distinct_records(select_topic(read_table(spark, location, TEXT), topic))
     snap = tables.to_table(recs, "key", ["value"], tables.ARRIVAL)
     snap = snap.select("key", "value", "partition", "offset", "timestamp")
-    out = work_location(spark, "compacted")
+    out = out or work_location(spark, "compacted")
     snap.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -276,9 +288,10 @@ def approx_distinct_keys_per_partition(spark: SparkSession, location: str) -> Da
     return reports.approx_distinct_keys(_logs_for_positions(spark, location))
 
 
-def latest_committed_positions(spark: SparkSession, location: str) -> DataFrame:
+def latest_committed_positions(spark: SparkSession, location: str, saved: str | None = None
+                               ) -> DataFrame:
     """Each group's current position per topic partition, and whether it ever rewound."""
-    return commit_log.latest_positions_with_rewinds(read_table(spark, location, COMMITS))
+    return commit_log.latest_positions_with_rewinds(_commits(spark, location, saved))
 
 
 LATEST_COMMITTED_POSITIONS_SQL = """
@@ -320,10 +333,11 @@ LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = h.topic AND l."parti
 
 def reset_group_positions(spark: SparkSession, location: str, group: str = "listing-app",
                           topic: str = "free-text", targets: Mapping[int, object] | None = None,
-                          default: object = "beginning", at: Column | None = None) -> DataFrame:
+                          default: object = "beginning", at: Column | None = None,
+                          saved: str | None = None) -> DataFrame:
     """New commits moving a group to beginning, end or an offset per partition, appended to a commit log."""
     log = read_table(spark, location, TEXT)
     commits = commit_log.reset_positions(log, group, topic, targets, default, at)
-    out = work_location(spark, "commits")
+    out = saved or work_location(spark, "commits")
     commits.write.mode("append").parquet(out)
     return spark.read.parquet(out)

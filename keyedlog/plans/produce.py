@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions.hashing import string_hash_partition
 from keyedlog.operators import routing
 from keyedlog.operators.joins import small_side
-from keyedlog.session import work_location
+from keyedlog.session import path_exists, work_location
 from keyedlog.sources.logs import read_table, select_topic, spread_rows, utc_instant
 
 OUTBOUND = "outbound_messages"
@@ -30,28 +30,40 @@ def outbound(spark: SparkSession, location: str, route=None) -> DataFrame:
     return msgs.dropDuplicates(["message_id"])
 
 
-def produce_with_default_partitioner(spark: SparkSession, location: str,
-                                     topic: str = "outbound", n: int = 3) -> DataFrame:
-    """Produce outbound messages to ``n`` partitions routed by murmur2 of the key."""
+def _append(routed: DataFrame, topic: str, folder: str) -> DataFrame:
+    """Append routed messages to a topic folder, after the records it already holds."""
+    spark = routed.sparkSession
+    base = None
+    if path_exists(spark, folder):
+        held = spark.read.parquet(folder).where(F.col("topic") == topic)
+        base = routing.end_offsets(held).select("partition", "base")
+    routing.write_topic(routing.produce(routed, topic, MESSAGE_ORDER, base).select(*MESSAGE_COLUMNS), folder)
+    return spark.read.parquet(folder).select(*MESSAGE_COLUMNS)
+
+
+def produce_with_default_partitioner(spark: SparkSession, location: str, topic: str = "outbound",
+                                     n: int = 3, out: str | None = None) -> DataFrame:
+    """Produce outbound messages to ``n`` partitions routed by murmur2 of the key.
+
+    ``out`` is the topic's folder; offsets continue after what it holds.
+    """
     routed = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
-    produced = routing.produce(routed, topic, MESSAGE_ORDER).select(*MESSAGE_COLUMNS)
-    out = work_location(spark, "topic")
-    routing.write_topic(produced, out)
-    return spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+    return _append(routed, topic, out or work_location(spark, "topic"))
+
 
+def produce_with_string_hash_partitioner(spark: SparkSession, location: str, topic: str = "outbound",
+                                         n: int = 3, out: str | None = None) -> DataFrame:
+    """Produce outbound messages routed by the string-hash partitioner; null keys are rejected.
 
-def produce_with_string_hash_partitioner(spark: SparkSession, location: str,
-                                         topic: str = "outbound", n: int = 3) -> DataFrame:
-    """Produce outbound messages routed by the string-hash partitioner; null keys are rejected."""
+    ``out`` is the topic's folder; offsets continue after what it holds.
+    """
     msgs = outbound(spark, location, lambda m: m.withColumn(
         "partition", string_hash_partition("key", n)))
     routed, rejected = msgs.where(F.col("key").isNotNull()), msgs.where(F.col("key").isNull())
-    produced = routing.produce(routed, topic, MESSAGE_ORDER).select(*MESSAGE_COLUMNS)
-    out = work_location(spark, "topic")
+    out = out or work_location(spark, "topic")
     rejected.select("message_id", F.lit("null_key").alias("reason")).write.mode(
-        "overwrite").parquet(f"{out}-rejected")
-    routing.write_topic(produced, out)
-    return spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+        "append").parquet(f"{out}-rejected")
+    return _append(routed, topic, out)
 
 
 def compare_partitioners(spark: SparkSession, location: str, n: int = 3) -> DataFrame:

@@ -23,17 +23,19 @@ TEXT = "text_records"
 OPERATIONS = "user_operations"
 
 
-def uppercase_text_stream(spark: SparkSession, location: str, topic: str = "free-text") -> DataFrame:
+def uppercase_text_stream(spark: SparkSession, location: str, topic: str = "free-text",
+                          out: str | None = None) -> DataFrame:
     """Upper-case each text value as a stream, writing an output topic and labeled lines."""
-    base = work_location(spark, "uppercase")
+    base = out or work_location(spark, "uppercase")
     copy.uppercase_stream(spark, location, TEXT, topic, f"{base}/out", f"{base}/checkpoint")
     return copy.uppercased_records(spark, f"{base}/out").select(
         "key", "value", "source_partition", "source_offset", "timestamp")
 
 
-def copy_topic_stream(spark: SparkSession, location: str, topic: str = "alerts-text") -> DataFrame:
+def copy_topic_stream(spark: SparkSession, location: str, topic: str = "alerts-text",
+                      out: str | None = None) -> DataFrame:
     """Copy a topic as a stream into an output topic; restarts resume from the checkpoint."""
-    base = work_location(spark, "copy")
+    base = out or work_location(spark, "copy")
     copy.copy_topic(spark, location, TEXT, topic, f"{base}/out", f"{base}/checkpoint")
     return copy.copied_records(spark, f"{base}/out").select(
         "partition", "offset", "key", "value", "timestamp")
@@ -41,9 +43,10 @@ def copy_topic_stream(spark: SparkSession, location: str, topic: str = "alerts-t
 
 def consume_with_manual_commit(spark: SparkSession, location: str, group: str = "audit-reader",
                                topic: str = "free-text",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               out: str | None = None) -> DataFrame:
     """Handle a topic in batches from the group's positions, committing after each batch."""
-    base = work_location(spark, "manual-commit")
+    base = out or work_location(spark, "manual-commit")
     starts = group_starts(read_table(spark, location, "offset_commits"), group, topic)
     commit_stream.consume_with_commits(spark, location, TEXT, starts, group, topic,
                                        f"{base}/out", f"{base}/commits", f"{base}/checkpoint",
@@ -53,18 +56,20 @@ def consume_with_manual_commit(spark: SparkSession, location: str, group: str =
 
 def heavy_users_streaming(spark: SparkSession, location: str, size: str = windows.DEFAULT_SIZE,
                           threshold: int = windows.DEFAULT_THRESHOLD,
-                          grace_seconds: int = windows.DEFAULT_GRACE_SECONDS) -> DataFrame:
+                          grace_seconds: int = windows.DEFAULT_GRACE_SECONDS,
+                          out: str | None = None) -> DataFrame:
     """Heavy users over the operations stream with Spark's watermark as lateness allowance."""
-    base = work_location(spark, "heavy-users-stream")
+    base = out or work_location(spark, "heavy-users-stream")
     counts.windowed_count_changelog(spark, location, OPERATIONS, f"{base}/changes",
                                     f"{base}/checkpoint", size, grace_seconds)
     return windows.above_threshold(counts.final_counts(spark, f"{base}/changes"), threshold)
 
 
 def heavy_users_changelog(spark: SparkSession, location: str, size: str = windows.DEFAULT_SIZE,
-                          threshold: int = windows.DEFAULT_THRESHOLD) -> DataFrame:
+                          threshold: int = windows.DEFAULT_THRESHOLD,
+                          out: str | None = None) -> DataFrame:
     """Windowed counts as a streaming changelog; the final snapshot over the threshold."""
-    base = work_location(spark, "user-counts-changelog")
+    base = out or work_location(spark, "user-counts-changelog")
     counts.windowed_count_changelog(spark, location, OPERATIONS, f"{base}/changes",
                                     f"{base}/checkpoint", size, None)
     return windows.above_threshold(counts.final_counts(spark, f"{base}/changes"), threshold)
@@ -73,7 +78,8 @@ def heavy_users_changelog(spark: SparkSession, location: str, size: str = window
 def heavy_users_exact_late_stream(spark: SparkSession, location: str,
                                   size: str = windows.DEFAULT_SIZE,
                                   threshold: int = windows.DEFAULT_THRESHOLD,
-                                  grace_seconds: int = windows.DEFAULT_GRACE_SECONDS) -> DataFrame:
+                                  grace_seconds: int = windows.DEFAULT_GRACE_SECONDS,
+                                  out: str | None = None) -> DataFrame:
     """Heavy users as a stream under the exact per-partition late rule.
 
     Each micro-batch carries only two numbers per log partition (stream time
@@ -81,16 +87,17 @@ def heavy_users_exact_late_stream(spark: SparkSession, location: str,
     no log partition is one task's work.  ``keyedlog.streaming.counts`` has the
     same rule as a per-partition stateful operator.
     """
-    base = work_location(spark, "exact-late-stream")
+    base = out or work_location(spark, "exact-late-stream")
     late.exact_late_deltas(spark, location, OPERATIONS, f"{base}/late", f"{base}/checkpoint",
                            size, grace_seconds)
     return late.totals(spark, f"{base}/late", threshold)
 
 
-def latest_readings_changelog(spark: SparkSession, location: str) -> DataFrame:
+def latest_readings_changelog(spark: SparkSession, location: str,
+                              out: str | None = None) -> DataFrame:
     """Latest readings per city maintained as a stream and written as a changelog."""
     reg = registry(spark, location)
-    base = work_location(spark, "readings-changelog")
+    base = out or work_location(spark, "readings-changelog")
     stream_tables.latest_readings_changelog(
         spark, location, "weather_payloads", REGISTRY_TOPIC, reg, SCHEMA_ID,
         reg.id_for(OBSERVATION_SUBJECT, 1), f"{base}/changes", f"{base}/checkpoint")
@@ -99,10 +106,11 @@ def latest_readings_changelog(spark: SparkSession, location: str) -> DataFrame:
                        "timestamp", "partition", "offset")
 
 
-def ingest_weather_stream(spark: SparkSession, location: str) -> DataFrame:
+def ingest_weather_stream(spark: SparkSession, location: str,
+                          out: str | None = None) -> DataFrame:
     """Landed weather responses encoded into the registry-framed topic as they arrive."""
     reg = registry(spark, location)
-    base = work_location(spark, "ingest-stream")
+    base = out or work_location(spark, "ingest-stream")
     stream_tables.ingest_responses_stream(
         spark, location, "weather_responses", reg, SCHEMA_ID, reg.id_for(OBSERVATION_SUBJECT, 1),
         f"{base}/out", f"{base}/checkpoint")

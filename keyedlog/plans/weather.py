@@ -52,7 +52,7 @@ def latest_observation_per_city(spark: SparkSession, location: str) -> DataFrame
 
 
 # The same parsing rules written for DuckDB's JSON functions.
-_OBSERVATIONS_CTE = """
+_OBSERVATIONS_CTE = r"""
 WITH r AS (
   SELECT fetch_id, city, fetched_at, body,
          CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT'
@@ -85,18 +85,18 @@ e AS (
               OR humidity_t IS NULL OR temp_min_t IS NULL OR temp_max_t IS NULL OR items IS NULL
               OR len(list_filter(conds_t, lambda x: x.id IS NULL OR x.main IS NULL
                      OR x.description IS NULL OR x.icon IS NULL)) > 0 THEN 'missing_field'
-         WHEN TRY_CAST(trim(id_t) AS DOUBLE) IS NULL OR TRY_CAST(trim(temp_t) AS DOUBLE) IS NULL
-              OR TRY_CAST(trim(pressure_t) AS DOUBLE) IS NULL
-              OR TRY_CAST(trim(humidity_t) AS DOUBLE) IS NULL
-              OR TRY_CAST(trim(temp_min_t) AS DOUBLE) IS NULL
-              OR TRY_CAST(trim(temp_max_t) AS DOUBLE) IS NULL
-              OR len(list_filter(conds_t, lambda x: TRY_CAST(trim(x.id) AS DOUBLE) IS NULL)) > 0
+         WHEN NOT regexp_matches(trim(id_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') OR NOT regexp_matches(trim(temp_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              OR NOT regexp_matches(trim(pressure_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              OR NOT regexp_matches(trim(humidity_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              OR NOT regexp_matches(trim(temp_min_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              OR NOT regexp_matches(trim(temp_max_t), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              OR len(list_filter(conds_t, lambda x: NOT regexp_matches(trim(x.id), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'))) > 0
            THEN 'bad_number' END AS error
   FROM c),
 o AS (
   SELECT fetch_id, city, fetched_at, error,
     CASE WHEN error IS NULL THEN coalesce(
-      TRY_CAST(trunc(TRY_CAST(trim(id_t) AS DECIMAL(38, 6))) AS BIGINT),
+      TRY_CAST(regexp_extract(trim(id_t), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT),
       CAST(trunc(TRY_CAST(trim(id_t) AS DOUBLE)) AS BIGINT)) END AS id,
     CASE WHEN error IS NULL THEN name_t END AS name,
     CASE WHEN error IS NULL THEN CAST(trunc(greatest(least(TRY_CAST(trim(temp_t) AS DOUBLE), 2147483647), -2147483648)) AS INTEGER) END AS temp,
@@ -105,7 +105,7 @@ o AS (
     CASE WHEN error IS NULL THEN CAST(trunc(greatest(least(TRY_CAST(trim(temp_min_t) AS DOUBLE), 2147483647), -2147483648)) AS INTEGER) END AS temp_min,
     CASE WHEN error IS NULL THEN CAST(trunc(greatest(least(TRY_CAST(trim(temp_max_t) AS DOUBLE), 2147483647), -2147483648)) AS INTEGER) END AS temp_max,
     CASE WHEN error IS NULL THEN list_transform(conds_t, lambda x: {
-      'id': coalesce(TRY_CAST(trunc(TRY_CAST(trim(x.id) AS DECIMAL(38, 6))) AS BIGINT),
+      'id': coalesce(TRY_CAST(regexp_extract(trim(x.id), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT),
                      CAST(trunc(TRY_CAST(trim(x.id) AS DOUBLE)) AS BIGINT)),
       'main': x.main, 'description': x.description, 'icon': x.icon}) END AS conditions
   FROM e)

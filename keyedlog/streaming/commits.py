@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedlog.session import path_exists
 from keyedlog.sources.commits import new_commits
 from keyedlog.sources.logs import read_from_positions, read_table_stream, select_topic
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
@@ -15,13 +16,20 @@ def commit_after_write_handler(starts: DataFrame, group: str, out: str, commit_l
 
     The commit is appended only after the output of the batch is written; a
     batch that fails before committing is replayed and its output replaced.
+    A batch of redelivered records never moves a position back.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = read_from_positions(batch, starts).distinct()
         rows = rows.select("topic", "partition", "offset", "key", "value").persist()
         try:
             write_batch(rows.drop("topic"), out, batch_id)
-            new_commits(rows, group).write.mode("append").parquet(commit_log)
+            commits = new_commits(rows, group)
+            if path_exists(batch.sparkSession, commit_log):
+                before = committed_positions(batch.sparkSession, commit_log).select(
+                    "group_id", "topic", "partition", F.col("next_offset").alias("_before"))
+                commits = commits.join(before, ["group_id", "topic", "partition"], "left").withColumn(
+                    "next_offset", F.greatest("next_offset", "_before")).drop("_before")
+            commits.write.mode("append").parquet(commit_log)
         finally:
             rows.unpersist()
     return handle
@@ -37,11 +45,9 @@ def consume_with_commits(spark: SparkSession, location: str, table: str, starts:
     since the checkpoint already records how far the stream has read.
     """
     fixed = f"{checkpoint.rstrip('/')}-starts"
-    try:
-        starts = spark.read.parquet(fixed)
-    except Exception:
-        starts.write.parquet(fixed)
-        starts = spark.read.parquet(fixed)
+    if not path_exists(spark, f"{fixed}/_SUCCESS"):
+        starts.write.mode("overwrite").parquet(fixed)
+    starts = spark.read.parquet(fixed)
     stream = select_topic(read_table_stream(spark, location, table, max_files_per_trigger), topic)
     run_available(stream, handler or commit_after_write_handler(starts, group, out, commit_log),
                   checkpoint)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.functions.text import labeled_line, upper_full
-from keyedlog.session import work_location
+from keyedlog.session import path_exists, work_location
 from keyedlog.sources.logs import (ENVELOPE, read_from_seek, read_table, read_table_stream,
                                    seek_positions, select_topic)
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
@@ -88,12 +88,10 @@ def seek_stream_listing(spark: SparkSession, location: str, table: str, topic: s
     # checkpoint: the static side of a stream join is read again every batch,
     # so a live end offset would move forward with the log.
     fixed = f"{checkpoint.rstrip('/')}-starts"
-    try:
-        positions = spark.read.parquet(fixed)
-    except Exception:
+    if not path_exists(spark, f"{fixed}/_SUCCESS"):
         now = select_topic(read_table(spark, location, table), topic)
-        seek_positions(spark, starts, now).write.parquet(fixed)
-        positions = spark.read.parquet(fixed)
+        seek_positions(spark, starts, now).write.mode("overwrite").parquet(fixed)
+    positions = spark.read.parquet(fixed)
     stream = select_topic(read_table_stream(spark, landed_later or location, table), topic)
     run_available(read_from_seek(stream, positions), copy_handler(out), checkpoint)
     return copied_records(spark, out).select("topic", "partition", "offset", "key", "value",

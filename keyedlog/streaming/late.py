@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedlog.session import path_exists
 from keyedlog.operators import windows
 from keyedlog.operators.ordered import running_max_by_offset
 from keyedlog.sources.logs import read_table_stream
@@ -32,10 +33,9 @@ TOPIC_PARTITION = ["topic", "partition"]
 
 def carried_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
     """Per partition ``stream_time`` and ``last_offset`` after the batch before ``batch_id``."""
-    try:
-        states = spark.read.parquet(state_dir)
-    except Exception:
+    if not path_exists(spark, state_dir):
         return None
+    states = spark.read.parquet(state_dir)
     earlier = states.where(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id")).scalar()
     return earlier.where(F.col("batch_id") == last).drop("batch_id")

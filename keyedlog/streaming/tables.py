@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedlog.functions.text import upper_full
 from keyedlog.operators.payloads import Registry, decode_frames, encode_frames
 from keyedlog.operators.weather import READING_FIELDS, to_observations
 from keyedlog.sources.logs import read_table_stream, select_topic, spread_rows
@@ -20,7 +21,7 @@ def latest_readings_stream(stream: DataFrame, registry: Registry, framing: str,
     (timestamp, partition, offset), so redelivered copies change nothing.
     """
     decoded = decode_frames(stream, registry, framing, reader_id).where(F.col("status") == "ok")
-    city = F.upper(F.coalesce(F.col("record.name"), F.lit("null")))
+    city = upper_full(F.coalesce(F.col("record.name"), F.lit("null")))
     rows = decoded.select(city.alias("city"), "timestamp", "partition", "offset",
                           *[F.col(f"record.readings.{f}").alias(f) for f in READING_FIELDS])
     packed = F.max(F.struct("timestamp", "partition", "offset", *READING_FIELDS)).alias("_last")
