@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedlog.operators.joins import small_side
@@ -35,7 +35,8 @@ def evaluate_once(df: DataFrame, fields: Column) -> DataFrame:
 
 def running_max_by_offset(df: DataFrame, group_cols: Sequence[str], value_col: str,
                           out_col: str, inclusive: bool = True,
-                          slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+                          slice_rows: int = DEFAULT_SLICE_ROWS,
+                          order_col: str = "offset") -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over earlier offsets of the same group.
 
     Rows are ordered by ``offset`` within ``group_cols``.  With ``inclusive`` the
@@ -44,12 +45,13 @@ def running_max_by_offset(df: DataFrame, group_cols: Sequence[str], value_col: s
     group into slices of bounded size whatever its total size.  One shuffle by
     (group, slice) feeds both the running maximum inside each slice and the
     slice maxima; the slice maxima (one row per slice) are combined in order
-    and joined back.
+    and joined back.  Any other whole number can take the place of the offset as
+    ``order_col``; a slice then spans ``slice_rows`` of its units.
     """
     group_cols = list(group_cols)
     keys = [*group_cols, "_slice"]
-    sliced = df.withColumn("_slice", F.floor(F.col("offset") / F.lit(slice_rows)))
-    within = Window.partitionBy(*keys).orderBy("offset")
+    sliced = df.withColumn("_slice", F.floor(F.col(order_col) / F.lit(slice_rows)))
+    within = Window.partitionBy(*keys).orderBy(order_col)
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = (sliced.withColumn("_local_max", F.max(value_col).over(frame))
              .withColumn("_slice_max", F.max(value_col).over(Window.partitionBy(*keys))))

@@ -331,6 +331,27 @@ LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = h.topic AND l."parti
 """
 
 
+def consumer_group_lag_over_time(spark: SparkSession, location: str) -> DataFrame:
+    """Each reader group's lag per topic partition at each of its commits, to see groups falling behind."""
+    return reports.lag_at_commits(all_logs(spark, location), read_table(spark, location, COMMITS))
+
+
+CONSUMER_GROUP_LAG_OVER_TIME_SQL = """
+WITH raw AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM user_operations
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM text_records
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM weather_payloads),
+once AS (SELECT group_id, topic, "partition", committed_at, max(next_offset) AS next_offset
+         FROM offset_commits GROUP BY ALL),
+ends AS (SELECT c.group_id, c.topic, c."partition", c.committed_at, c.next_offset,
+                coalesce(min(r."offset") FILTER (r."timestamp" > c.committed_at), max(r."offset") + 1)
+                  AS end_offset
+         FROM once c LEFT JOIN raw r ON r.topic = c.topic AND r."partition" = c."partition"
+         GROUP BY 1, 2, 3, 4, 5)
+SELECT *, end_offset - next_offset AS lag FROM ends
+"""
+
+
 def reset_group_positions(spark: SparkSession, location: str, group: str = "listing-app",
                           topic: str = "free-text", targets: Mapping[int, object] | None = None,
                           default: object = "beginning", at: Column | None = None,

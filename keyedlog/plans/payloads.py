@@ -102,6 +102,30 @@ def payload_schema_usage(spark: SparkSession, location: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"))
 
 
+def daily_city_weather(spark: SparkSession, location: str) -> DataFrame:
+    """Each city's weather per UTC day: extremes, means and the most frequent condition.
+
+    Both weather topics count.  An observation counts once for each different
+    condition it lists; of equally frequent ones the first in code point order
+    is reported.
+    """
+    record = F.col("record")
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    seen = _both_topics(spark, location, registry(spark, location)).where("status = 'ok'").select(
+        upper_full(record["name"]).alias("city"), day.alias("day"), record["readings"].alias("r"),
+        F.array_distinct(record["conditions"]["main"]).alias("mains"))
+    seen = _persisted(spark, seen, "daily-weather")
+    days = seen.groupBy("city", "day").agg(
+        F.count(F.lit(1)).alias("observations"), F.min("r.temp_min").alias("lowest_temp"),
+        F.max("r.temp_max").alias("highest_temp"),
+        *[F.avg(f"r.{f}").alias(f"mean_{f}") for f in ("temp", "pressure", "humidity")])
+    mains = (seen.select("city", "day", F.explode("mains").alias("main")).where("main IS NOT NULL")
+             .groupBy("city", "day", "main").agg((-F.count(F.lit(1))).alias("rank"))
+             .groupBy("city", "day").agg(F.min(F.struct("rank", "main"))["main"].alias("main_condition")))
+    return days.join(mains, ["city", "day"], "left")
+
+
 def undecodable_payloads(spark: SparkSession, location: str) -> DataFrame:
     """Records of both weather topics that cannot be decoded, written to a dead-letter table."""
     reg = registry(spark, location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.operators import windows
+from keyedlog.operators import sessions, windows
 from keyedlog.session import work_location
 from keyedlog.sources.logs import distinct_records, read_table, to_records, utc_instant
 
@@ -170,3 +170,28 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_operations)
 WHERE "key" IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def session_bursts(spark: SparkSession, location: str, gap: str = windows.DEFAULT_SIZE,
+                   size: str = windows.DEFAULT_SIZE,
+                   threshold: int = windows.DEFAULT_THRESHOLD) -> DataFrame:
+    """Each user's sessions of activity, and bursts that fixed windows miss at their boundaries."""
+    return sessions.user_sessions(operations(spark, location), gap, size, threshold)
+
+
+SESSION_BURSTS_SQL = """
+WITH recs AS (SELECT value AS "user", "timestamp", epoch_us("timestamp") AS micros
+              FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_operations)
+              WHERE value IS NOT NULL),
+steps AS (SELECT *, CASE WHEN micros - lag(micros) OVER (PARTITION BY "user" ORDER BY micros) <= 20000000
+                         THEN 0 ELSE 1 END AS opens FROM recs),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY "user" ORDER BY micros) AS session FROM steps),
+peaks AS (SELECT *, count(*) OVER (PARTITION BY "user", session, micros // 20000000) AS in_window,
+                 count(*) OVER (PARTITION BY "user", session ORDER BY micros
+                                RANGE BETWEEN CURRENT ROW AND 19999999 FOLLOWING) AS in_span
+          FROM numbered)
+SELECT "user", min("timestamp") AS session_start, max("timestamp") AS session_end,
+       count(*) AS operations, max(in_window) AS window_peak, max(in_span) AS span_peak,
+       max(in_span) > 200 AND max(in_window) <= 200 AS split_burst
+FROM peaks GROUP BY "user", session
+"""

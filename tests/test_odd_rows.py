@@ -7,12 +7,13 @@ from keyedlog.plans import logs, users, weather
 
 JOBS = [(users, n) for n in ["heavy_users", "windowed_user_counts", "operations_per_user",
                              "daily_heavy_users_from_events", "late_operations",
-                             "heavy_users_exact_late"]]
+                             "heavy_users_exact_late", "session_bursts"]]
 JOBS += [(logs, n) for n in ["read_topic", "dedupe_replayed_records", "list_assigned_partitions",
                              "list_from_seek_positions", "list_subscribed_records",
                              "export_record_listing", "labeled_record_lines", "convert_text_values",
                              "compact_topic", "partition_summary", "log_integrity_report",
-                             "latest_committed_positions", "topic_commit_report"]]
+                             "latest_committed_positions", "topic_commit_report",
+                             "consumer_group_lag_over_time"]]
 JOBS += [(weather, n) for n in ["weather_response_rejects", "observation_conditions"]]
 
 

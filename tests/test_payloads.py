@@ -135,3 +135,24 @@ def test_latest_readings_laws(spark, odd):
         assert (last.source_partition, last.source_offset, last.temp) == (r.partition, r.offset, r.temp)
     filtered = payloads.filtered_latest_readings(spark, odd).toPandas()
     assert set(filtered.city) == set(latest[latest.temp < 290].city)
+
+
+def test_daily_weather_equals_plain_python(spark, odd):
+    from collections import Counter, defaultdict
+
+    reg = payloads.registry(spark, odd)
+    days = defaultdict(list)
+    for topic in payloads.FRAMING:
+        for r in payloads.decoded_topic(spark, odd, topic, reg).where("status = 'ok'").collect():
+            days[r.record.name.upper(), r.timestamp.date()].append(r.record)
+    got = payloads.daily_city_weather(spark, odd).collect()
+    assert len(got) == len(days) > 0
+    for r in got:
+        seen = days[r.city, r.day]
+        mean = lambda field: sum(o.readings[field] for o in seen) / len(seen)
+        mains = Counter(m for o in seen for m in {c.main for c in o.conditions or ()})
+        assert (r.observations, r.lowest_temp, r.highest_temp) == (
+            len(seen), min(o.readings.temp_min for o in seen), max(o.readings.temp_max for o in seen))
+        assert [r.mean_temp, r.mean_pressure, r.mean_humidity] == pytest.approx(
+            [mean("temp"), mean("pressure"), mean("humidity")])
+        assert r.main_condition == min(mains, key=lambda m: (-mains[m], m), default=None)

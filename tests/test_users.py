@@ -6,7 +6,8 @@ from keyedlog.plans import users
 
 @pytest.mark.parametrize("name", ["heavy_users", "windowed_user_counts", "operations_per_user",
                                   "daily_heavy_users_from_events", "late_operations",
-                                  "heavy_users_exact_late", "operation_window_counts"])
+                                  "heavy_users_exact_late", "operation_window_counts",
+                                  "session_bursts"])
 def test_user_jobs_match_sql(spark, sf001, name):
     job = getattr(users, name)
     sql = getattr(users, name.upper() + "_SQL")
@@ -47,3 +48,17 @@ def test_exact_late_rule_on_small_log(spark):
     counts = {(r.user, r.window_start.timestamp()): r.operations
               for r in windowed_count(key_by_value(kept), "20 seconds").collect()}
     assert counts == {("a", 0.0): 2, ("a", 20.0): 2, ("b", 86400.0): 1}
+
+
+def test_bursts_across_a_window_boundary(spark):
+    from pyspark.sql import functions as F
+    from keyedlog.operators.sessions import user_sessions
+    # seconds; windows are 20 s long, so 18..21 crosses a boundary and 41 is the last that follows 21
+    at = {"a": [18, 19, 20, 21, 41, 62], "b": [5]}
+    rows = [(u, "t", 0, 100 * i + n, s) for i, (u, times) in enumerate(at.items()) for n, s in enumerate(times)]
+    df = spark.createDataFrame(rows + rows[:2], "value string, topic string, partition int, offset bigint, s bigint")
+    got = user_sessions(df.withColumn("timestamp", F.timestamp_seconds("s")), threshold=3).select(
+        "user", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "operations", "window_peak",
+        "span_peak", "split_burst").collect()
+    assert sorted(map(tuple, got)) == [("a", 18, 41, 5, 2, 4, True), ("a", 62, 62, 1, 1, 1, False),
+                                       ("b", 5, 5, 1, 1, 1, False)]
