@@ -17,6 +17,8 @@ from keyedlog.llm import decontaminate, jaccard, pieces, quality, secrets
 from keyedlog.session import work_location
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Documents are copies of each other from this percentage of common shingles of so many words.
+SHINGLE, PERCENT = 5, 80
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of every group of similar ones."""
-    copies = jaccard.link(docs).where("doc_id <> component_id").select("doc_id")
+    groups = jaccard.link(docs, shingle=SHINGLE, percent=PERCENT)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 

@@ -28,8 +28,9 @@ from keyedlog.llm.arrow import small_batches
 from keyedlog.llm.graph import components
 from keyedlog.session import work_location
 
+#: Words of a shingle, unless a caller asks for others.
 SHINGLE = 3
-#: Linked if ``100 * intersection >= PERCENT * union``.
+#: Linked if ``100 * intersection >= percent * union``; this is the default percentage.
 PERCENT = 90
 GROUPS = 64
 #: In a long text all coarse groups fill up alike, so it is also counted in finer ones.
@@ -55,8 +56,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Sorted hashes of each text's distinct shingles of ``SHINGLE`` words, A-Z as a-z.
+def shingle_sets(texts: list[str | None], shingle: int = SHINGLE) -> list[np.ndarray]:
+    """Sorted hashes of each text's distinct shingles of ``shingle`` words, A-Z as a-z.
 
     A text with fewer words has its whole sequence of words as one shingle; one
     without words has none.
@@ -72,13 +73,13 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     words = _mixed(np.add.reduceat(_BYTE[data[starts[0]:]] * powers[place], starts - starts[0]))
     step = lambda h, word: _mixed(h * _MIX + word)
     grams = words
-    for k in range(1, SHINGLE):
+    for k in range(1, shingle):
         grams = step(grams[:-1], words[k:]) if len(grams) > 1 else grams[:0]
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(r) + 1 for r in raw)]))
     out = []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        if b - a >= SHINGLE:
-            out.append(np.unique(grams[a:b - SHINGLE + 1]))
+        if b - a >= shingle:
+            out.append(np.unique(grams[a:b - shingle + 1]))
         else:
             whole = np.full(min(b - a, 1), b - a, np.uint64)
             for word in words[a:b]:
@@ -92,13 +93,13 @@ def _name(shingles: np.ndarray) -> int:
     return int(_mixed(shingles * _MIX).sum(dtype=np.uint64).view(np.int64))
 
 
-def _frequencies(docs: DataFrame) -> np.ndarray:
+def _frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
     """How many texts have a shingle in each of ``COUNTERS`` classes, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            found = np.concatenate([*shingle_sets(batch.column(0).to_pylist()), _NONE])
+            found = np.concatenate([*shingle_sets(batch.column(0).to_pylist(), shingle), _NONE])
             total += np.bincount((found >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
         yield rows(dict(enumerate(total.reshape(CHUNKS, -1))))
 
@@ -120,14 +121,14 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in summed])
 
 
-def _points(docs: DataFrame, frequency: Broadcast) -> DataFrame:
+def _points(docs: DataFrame, frequency: Broadcast, shingle: int, percent: int) -> DataFrame:
     """Per text: its id, a hash of its set (null if empty), size, group counts and rarest shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for batch in batches:
             node, size, counts, fine, rare = [], [], [], [], []
-            for s in shingle_sets(batch.column("text").to_pylist()):
+            for s in shingle_sets(batch.column("text").to_pylist(), shingle):
                 n = len(s)
                 size.append(n)
                 node.append(_name(s) if n else None)
@@ -135,7 +136,7 @@ def _points(docs: DataFrame, frequency: Broadcast) -> DataFrame:
                 counts.append(groups.reshape(-1, GROUPS).sum(axis=0).astype(np.int32).tobytes())
                 fine.append(groups.astype(np.int32).tobytes() if n >= LONG else None)
                 order = np.lexsort((s, often[(s >> np.uint64(46)).astype(np.int64)]))
-                rare.append(s[order[:n + PERCENT * n // -100 + 1]].view(np.int64) if n else ())
+                rare.append(s[order[:n + percent * n // -100 + 1]].view(np.int64) if n else ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
                  pa.array(counts, pa.binary()), pa.array(fine, pa.binary()),
@@ -147,29 +148,35 @@ def _points(docs: DataFrame, frequency: Broadcast) -> DataFrame:
                                      "rare array<long>")
 
 
-@F.arrow_udf(BooleanType())
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two sets of sorted shingle hashes are linked."""
-    out = []
-    for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
+def _similar(percent: int):
+    @F.arrow_udf(BooleanType())
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        """Whether two sets of sorted shingle hashes are linked."""
+        out = []
+        for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            out.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pa.array(out, pa.bool_())
+
+    return similar
 
 
-@F.arrow_udf(BooleanType())
-def _possible(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the group counts of two texts allow a link."""
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int32).reshape(-1, GROUPS) for c in (a, b))
-    return pa.array(_allowed(np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1)))
+def _possible(percent: int):
+    @F.arrow_udf(BooleanType())
+    def possible(a: pa.Array, b: pa.Array) -> pa.Array:
+        """Whether the group counts of two texts allow a link."""
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int32).reshape(-1, GROUPS) for c in (a, b))
+        return pa.array(_allowed(np.minimum(x, y).sum(axis=1), x.sum(axis=1) + y.sum(axis=1), percent))
 
+    return possible
 
-def _allowed(both, sizes):
-    return (100 + PERCENT) * both >= PERCENT * sizes
 
+def _allowed(both, sizes, percent: int):
+    return (100 + percent) * both >= percent * sizes
 
-def search_page(size: np.ndarray, part: np.ndarray, counts: np.ndarray
+
+def search_page(size: np.ndarray, part: np.ndarray, counts: np.ndarray, percent: int
                 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of pairs that can be linked and are in different parts.
 
@@ -183,18 +190,18 @@ def search_page(size: np.ndarray, part: np.ndarray, counts: np.ndarray
     low = np.array([size[leaf[0]] for leaf in leaves])
     high = np.array([size[leaf[-1]] for leaf in leaves])
     for i, leaf in enumerate(leaves):
-        near = np.arange(i, np.searchsorted(PERCENT * low, 100 * high[i], side="right"))
-        near = near[_allowed(np.minimum(boxes[near], boxes[i]).sum(axis=1), low[near] + low[i])]
+        near = np.arange(i, np.searchsorted(percent * low, 100 * high[i], side="right"))
+        near = near[_allowed(np.minimum(boxes[near], boxes[i]).sum(axis=1), low[near] + low[i], percent)]
         for j in near:
             other = leaves[j]
             both = np.minimum(counts[leaf][:, None], counts[other]).sum(axis=2)
-            fits = _allowed(both, size[leaf][:, None] + size[other])
+            fits = _allowed(both, size[leaf][:, None] + size[other], percent)
             x, y = np.nonzero(fits & (part[leaf][:, None] != part[other]))
             if len(x):
                 yield leaf[x], other[y]
 
 
-def _search_pages(rows: DataFrame) -> DataFrame:
+def _search_pages(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that can be linked, from rows sorted by page."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +212,9 @@ def _search_pages(rows: DataFrame) -> DataFrame:
             counts = np.frombuffer(b"".join(page["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
             fine = {i: np.frombuffer(f, np.int32)
                     for i, f in enumerate(page["fine"].to_pylist()) if f is not None}
-            for x, y in search_page(page["size"].to_numpy(), page["part"].to_numpy(), counts):
+            for x, y in search_page(page["size"].to_numpy(), page["part"].to_numpy(), counts, percent):
                 fits = np.array([i not in fine or j not in fine or _allowed(
-                    np.minimum(fine[i], fine[j]).sum(), fine[i].sum() + fine[j].sum())
+                    np.minimum(fine[i], fine[j]).sum(), fine[i].sum() + fine[j].sum(), percent)
                     for i, j in zip(x, y, strict=True)])
                 x, y = x[fits], y[fits]
                 a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
@@ -229,9 +236,13 @@ def _search_pages(rows: DataFrame) -> DataFrame:
             .mapInArrow(search, "a long, b long"))
 
 
-def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def link(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+         percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) per row.
 
+    Texts are linked if their sets of shingles of ``shingle`` words have a
+    Jaccard similarity of ``percent`` hundredths or more.
+
     ``component_id`` is the smallest key that can be reached over links.  Texts
     without words are linked with nothing and keep their own key.  Repeated
     rows stay repeated.
@@ -244,8 +255,8 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     texts = small_batches(docs).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    often = spark.sparkContext.broadcast(_frequencies(texts.select("text")))
-    points = stored(_points(texts, often), "points")
+    often = spark.sparkContext.broadcast(_frequencies(texts.select("text"), shingle))
+    points = stored(_points(texts, often, shingle, percent), "points")
     # one point for all texts with the same shingles
     nodes = stored(points.where("node IS NOT NULL").dropDuplicates(["node"]), "nodes")
 
@@ -257,7 +268,7 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         # pages with the same texts would find the same pairs
         .groupBy("n", "members", "first", "last").agg(F.min("page").alias("page")))
     pages = stored(pages, "pages")
-    fits = lambda a, b: PERCENT * F.greatest(a, b) <= 100 * F.least(a, b)
+    fits = lambda a, b: percent * F.greatest(a, b) <= 100 * F.least(a, b)
     twos = pages.where("n = 2").where(fits(F.col("first.size"), F.col("last.size"))).select(
         F.col("first.node").alias("a"), F.col("last.node").alias("b"))
     crowded = stored(shared.join(pages.where("n > 2").select("page", "first", "n"), "page"), "crowded")
@@ -269,13 +280,13 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """The pairs that are linked; only texts in pairs that can be are read again."""
         a, b = (counts.toDF(x, f"counts_{x}") for x in "ab")
         pairs = stored(pairs.distinct().join(a, "a").join(b, "b").where(
-            _possible("counts_a", "counts_b")).select("a", "b"), f"{name}-possible")
+            _possible(percent)("counts_a", "counts_b")).select("a", "b"), f"{name}-possible")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         ids = nodes.join(wanted, "node", "left_semi").select("id", "node")
-        sets = stored(_sets(texts.join(ids, texts["id"].eqNullSafe(ids["id"])).select("node", "text"))
+        sets = stored(_sets(texts.join(ids, texts["id"].eqNullSafe(ids["id"])).select("node", "text"), shingle)
                       .dropDuplicates(["node"]), f"{name}-sets")
         a, b = (sets.toDF(x, f"set_{x}") for x in "ab")
-        return stored(pairs.join(a, "a").join(b, "b").where(_similar("set_a", "set_b"))
+        return stored(pairs.join(a, "a").join(b, "b").where(_similar(percent)("set_a", "set_b"))
                       .select("a", "b"), f"{name}-links")
 
     links = verified(twos.union(stars), "first")
@@ -295,7 +306,7 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
                            .otherwise(F.sequence(F.lit(0), shares - 1))))
         .join(nodes.select("node", "counts", "fine"), "node")
         .select("page", "share", "node", "size", "part", "counts", "fine"))
-    more = verified(_search_pages(rest), "more")
+    more = verified(_search_pages(rest, percent), "more")
     parts = components(links.union(more))
 
     group = F.coalesce("component", "node")
@@ -307,12 +318,12 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         F.coalesce("least", "id").alias("component_id"))
 
 
-def _sets(texts: DataFrame) -> DataFrame:
+def _sets(texts: DataFrame, shingle: int) -> DataFrame:
     """(node, shingles) from (node, text); a text whose set is another one is left out."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist())
+            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
             nodes = batch.column("node").to_pylist()
             same = [(n, s.tobytes()) for n, s in zip(nodes, sets, strict=True)
                     if len(s) and _name(s) == n]

@@ -7,13 +7,13 @@ from keyedlog.llm import jaccard
 from keyedlog.llm.graph import components
 
 
-def plain(rows):
+def plain(rows, shingle=3, percent=90):
     """Shingle set sizes and smallest reachable ids, from all pairs."""
     sets = []
     for _, text in rows:
         low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", low)
-        sets.append({tuple(words[i:i + 3]) for i in range(max(len(words) - 2, 1))} if words else set())
+        sets.append({tuple(words[i:i + shingle]) for i in range(max(len(words) - shingle + 1, 1))} if words else set())
     root = list(range(len(rows)))
 
     def find(i):
@@ -28,7 +28,7 @@ def plain(rows):
     for i, s in enumerate(sets):
         for j in {j for g in s for j in where[g] if j < i}:
             both = len(s & sets[j])
-            if 100 * both >= 90 * (len(s) + len(sets[j]) - both):
+            if 100 * both >= percent * (len(s) + len(sets[j]) - both):
                 root[find(i)] = find(j)
     least = {}
     for i, (key, _) in enumerate(rows):
@@ -36,8 +36,8 @@ def plain(rows):
     return sorted((key, len(sets[i]), least[find(i)]) for i, (key, _) in enumerate(rows))
 
 
-def found(docs):
-    return sorted((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.link(docs).collect())
+def found(docs, **options):
+    return sorted((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.link(docs, **options).collect())
 
 
 def test_equals_all_pairs_over_a_table(spark, odd):
@@ -63,6 +63,7 @@ def test_equals_all_pairs_in_families_of_copies(spark, monkeypatch):
     rng.shuffle(rows)
     docs = spark.createDataFrame([(*r, r[0]) for r in rows], "doc_id long, text string, node long")
     assert found(docs) == plain(rows)
+    assert found(docs, shingle=5, percent=80) == plain(rows, 5, 80)
 
 
 def test_empty_table(spark):

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyedlog.llm import chat, decontaminate, language, licenses, pieces, queries, warc
 
 TEXTS = [None, "", " ", "a  b ", "▁x ▁▁ y", "nul\0 byte", "😀 é\n\n  x", "word " * 3000, "plain text"]
@@ -127,8 +128,6 @@ def test_every_speaker_is_the_assistant_once(spark):
 
 
 def test_pipeline_stages_keep_clean_documents(spark, data_root):
-    import corpus_pipeline
-
     location = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{location}/documents.parquet")
     kept = corpus_pipeline.keep_quality(spark, docs, location)
@@ -138,3 +137,13 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
     assert good.join(kept, "doc_id", "left_anti").count() == 0
     redacted = corpus_pipeline.redact_secrets(spark, kept, location)
     assert redacted.count() == kept.count() and redacted.where("text LIKE '%token = \"%'").count() == 0
+
+
+def test_pipeline_drops_copies_with_some_text_added(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    more = " ".join(f"x{i}" for i in range(30))
+    rows = [(1, text), (2, f"{text} {more}"), (3, f"{text} {text[::-1]}")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
