@@ -3,7 +3,7 @@
 A credential often has several parts: an access identifier, a secret and the
 endpoint it opens.  A user name, a bare random string or an address alone says
 little, so these weak parts are reported only where a complementary part
-stands nearby in the same scope, a block of text without a blank line.
+stands in the same scope, a block of text without a blank line.
 """
 
 from __future__ import annotations
@@ -24,15 +24,16 @@ KINDS = {
     "hex": (r"[0-9a-f]{24,}", "secret"),
     "user": (r"""(?<![A-Za-z0-9])(?i:user(?:name|_?id)?|login|client_?id|account)["']?\x20*[:=]"""
              r"""\x20*["']?[A-Za-z0-9+/_.@-]{3,}""", "identifier"),
-    "random": (r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
-               r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret"),
+    "random": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])"
+               r"(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])", "secret"),
     "endpoint": (r"(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,20}://[A-Za-z0-9._~:@/?&=%-]{4,}", "endpoint"),
 }
 SCOPE_BREAK = r"\n[\x20\t\r]*\n"
-DISTANCE = 200
-#: Parts of one kind do not overlap and have at least 7 characters, so no more than this
-#: many parts can start within ``DISTANCE`` characters on one side of another.
-NEIGHBOURS = len(KINDS) * (DISTANCE // 7 + 1)
+#: A path of words also looks random, so in an address only a single random segment counts,
+#: or what follows a colon or an equals sign.
+SEGMENT = (r"(?:^|/)(?=[A-Za-z]*+[0-9])(?=[a-z0-9]*+[A-Z])(?=[A-Z0-9]*+[a-z])"
+           r"[A-Za-z0-9]{20,}+(?:$|/)")
+PART = "struct<start:int,rank:int,end:int,kind:string,role:string,value:boolean>"
 
 
 def _parts(text: Column) -> Column:
@@ -44,25 +45,64 @@ def _parts(text: Column) -> Column:
                 F.regexp_extract(s["match"], ASSIGN, 2)) >= 6)
         found.append(F.transform(spans, lambda s: F.struct(
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
-            F.lit(kind).alias("kind"), F.lit(role).alias("role"))))
+            F.lit(kind).alias("kind"), F.lit(role).alias("role"),
+            (_value(text, s) if kind == "random" else F.lit(True)).alias("value"))))
     return F.concat(*found)
 
 
+def _value(text: Column, s: Column) -> Column:
+    """Whether a random string inside an address is more than a part of its path."""
+    after = F.when(s["start"] > 0, F.substring(text, s["start"], F.lit(1))).otherwise("")
+    return (after.isin(":", "=") & ~s["match"].startswith("//")) | F.regexp_like(s["match"], F.lit(SEGMENT))
+
+
+def _apart(ordered: Column) -> Column:
+    """The parts without random strings that belong to a named part or are a piece of an address."""
+    start = F.struct(F.lit(0).alias("named"), F.lit(0).alias("endpoint"),
+                     F.array().cast(f"array<{PART}>").alias("kept"))
+
+    def step(acc: Column, p: Column) -> Column:
+        end = lambda name, *kinds: F.when(p["kind"].isin(*kinds), p["end"]).otherwise(acc[name]).alias(name)
+        inside = (p["kind"] == "random") & (
+            (p["start"] < acc["named"]) | ((p["start"] < acc["endpoint"]) & ~p["value"]))
+        return F.struct(end("named", "assign", "user"), end("endpoint", "endpoint"), F.when(inside, acc["kept"]).otherwise(
+            F.concat(acc["kept"], F.array(p))).alias("kept"))
+
+    return F.aggregate(ordered, start, step, lambda acc: acc["kept"])
+
+
+def _before(ordered: Column) -> Column:
+    """For each part, where the last complementary part before it starts, or null.
+
+    A pair needs a secret: an address beside a user name opens nothing.
+    """
+    none = F.lit(None).cast("int")
+    start = F.struct(none.alias("secret"), none.alias("other"),
+                     F.array().cast("array<int>").alias("found"))
+
+    def step(acc: Column, p: Column) -> Column:
+        secret = p["role"] == "secret"
+        return F.struct(
+            F.when(secret, p["start"]).otherwise(acc["secret"]).alias("secret"),
+            F.when(secret, acc["other"]).otherwise(p["start"]).alias("other"),
+            F.concat(acc["found"], F.array(F.when(secret, acc["other"]).otherwise(acc["secret"])))
+            .alias("found"))
+
+    return F.aggregate(ordered, start, step, lambda acc: acc["found"])
+
+
 def _linked(parts: Column) -> Column:
     """Join each part with the nearest complementary one; drop weak parts without any."""
 
-    def partner(ordered: Column, part: Column, i: Column) -> Column:
-        near = F.slice(ordered, F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), 2 * NEIGHBOURS + 1)
-        # a pair needs a secret: an address beside a user name opens nothing
-        fits = F.filter(near, lambda o: (o["role"] != part["role"])
-                        & ((o["role"] == "secret") | (part["role"] == "secret"))
-                        & (F.abs(o["start"] - part["start"]) <= DISTANCE))
-        return F.array_min(F.transform(fits, lambda o: F.struct(
-            F.abs(o["start"] - part["start"]).alias("gap"), o["start"].alias("start"))))["start"]
-
-    joined = let(F.array_sort(parts), lambda ordered: F.transform(ordered, lambda p, i: F.struct(
-        p["start"].alias("start"), p["end"].alias("end"), p["kind"].alias("kind"),
-        partner(ordered, p, i).alias("partner"))))
+    def join(ordered: Column) -> Column:
+        near = F.zip_with(_before(ordered), F.reverse(_before(F.reverse(ordered))),
+                          lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        return F.zip_with(ordered, near, lambda p, o: F.struct(
+            p["start"].alias("start"), p["end"].alias("end"), p["kind"].alias("kind"),
+            F.when(o["b"].isNull() | (p["start"] - o["a"] <= o["b"] - p["start"]), o["a"])
+            .otherwise(o["b"]).alias("partner")))
+
+    joined = let(_apart(F.array_sort(parts)), join)
     return F.filter(joined, lambda p: p["kind"].isin(*STRONG) | p["partner"].isNotNull())
 
 
