@@ -24,8 +24,6 @@ BUCKETS = 1 << 15
 #: Number of labelled documents that the models are learned from, chosen by a hash of their text.
 SAMPLE = 4_000
 ROUNDS = 8
-#: Languages that a document may mix.
-MOST = 3
 #: Log likelihood that each further language must add, per logarithm of the number of words.
 PENALTY = 3.0
 RESULT = "struct<lang:string,score:double,languages:array<string>,shares:array<double>>"
@@ -95,7 +93,7 @@ class Models:
             full, _ = self.shares(logs, np.ones_like(best), text, n)
             rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
             most = np.full(n, -np.inf)
-            for k in range(1, min(MOST, len(self.languages)) + 1):
+            for k in range(1, len(self.languages) + 1):
                 share, fit = self.shares(logs, (rank < k) * 1.0, text, n)
                 fit = fit - PENALTY * (k - 1) * np.log(size + 1)
                 better = fit > most

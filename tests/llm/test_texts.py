@@ -99,6 +99,17 @@ def test_mixed_documents_have_several_languages():
     assert both["languages"] == ["a", "v"] and abs(both["score"] - 2 / 3) < 0.05
 
 
+def test_a_document_may_mix_all_languages():
+    # made-up languages
+    rng = random.Random(2)
+    text = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    letters = ["abcde", "fghij", "klmno", "pqrst", "vwxyz"]
+    models = language.Models.learn([text(x, 900) for x in letters], letters)
+    four, five = models.infer([" ".join(text(x, 40) for x in letters[:n]) for n in (4, 5)])
+    assert sorted(four["languages"]) == letters[:4] and sorted(five["languages"]) == letters
+    assert all(abs(share - 1 / 4) < 0.05 for share in four["shares"])
+
+
 def test_licence_notices(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     rows = spark.createDataFrame([
