@@ -5,7 +5,9 @@ whoever knows the word knows the person.  Co-occurrence over the whole corpus
 measures this.  For an entity ``e`` (one address, number or card) and a term
 ``t`` near it, ``PMI(t; e) / -log p(e)`` is the share of the entity's
 information that the term discloses: 1 if the term only occurs with the entity,
-0 if it says nothing.  Terms above a threshold are generalised or removed.
+0 if it says nothing.  Terms above a
+threshold are generalised or removed wherever they stand, also in texts without
+the entity.  Copies of a text count once.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ KINDS = {
 #: A cheap test that every text with a match passes.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 SPANS = "array<struct<start:int,end:int,kind:string,match:string>>"
+#: Words that can give a person away.
+TERM = r"\p{L}{3,}"
 #: Characters read on either side of an entity.
 NEARBY = 60
-#: Different surroundings in which a term must meet an entity before it is judged.
+#: Texts in which a term must meet an entity before it is judged.
 SUPPORT = 3
 GENERALIZE = 0.6
 REMOVE = 0.9
@@ -73,81 +77,81 @@ def find_formats(text: Column) -> Column:
 def _terms(text: Column, at: Column, end: Column) -> Column:
     """Lower-cased words of three letters or more in ``text[at:end]``, cut words left out."""
     part = F.substring(text, at + 1, end - at)
-    whole = F.filter(match_spans(part, r"\p{L}{3,}"), lambda s:
+    whole = F.filter(match_spans(part, TERM), lambda s:
                      ((s["start"] > 0) | (at == 0))
                      & ((s["end"] < end - at) | (end == F.length(text))))
-    return F.transform(whole, lambda s: F.struct(
-        (s["start"] + at).alias("start"), (s["end"] + at).alias("end"),
-        F.lower(s["match"]).alias("term")))
+    return F.transform(whole, lambda s: F.lower(s["match"]))
 
 
-def _mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per entity in a text, with the terms around it and a hash of these terms."""
-    t = F.col("__text")
-    found = (docs.select(F.col(key).alias("__id"), F.col(text).alias("__text"))
-             .withColumn("__hash", F.xxhash64("__text"))
-             .select("*", F.explode(find_formats(t)).alias("s")))
+def _mentions(texts: DataFrame) -> DataFrame:
+    """(hash, entity, near): one row per entity in a text, with the terms around it."""
+    t = F.col("text")
+    found = texts.select("hash", "text", F.explode(find_formats(t)).alias("s"))
     near = F.concat(_terms(t, F.greatest(F.col("s.start") - NEARBY, F.lit(0)), F.col("s.start")),
                     _terms(t, F.col("s.end"), F.least(F.col("s.end") + NEARBY, F.length(t))))
     value = F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.match"))).otherwise(
         F.lower(F.col("s.match")))
-    return (found.select("__id", "__hash", F.xxhash64("s.kind", value).alias("entity"),
-                         near.alias("near"))
-            .withColumn("around", F.xxhash64(F.transform("near", lambda x: x["term"]))))
+    return found.select("hash", F.xxhash64("s.kind", value).alias("entity"), near.alias("near"))
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, text: str = "text") -> DataFrame:
-    """(entity, term, disclosure) for terms that meet an entity in ``SUPPORT`` surroundings.
+def _text_words(texts: DataFrame) -> DataFrame:
+    """(hash, word) for every different word of every text, as it is written there."""
+    letters = F.regexp_replace("text", r"[^\p{L}]+", " ")
+    return texts.select("hash", F.explode(F.array_distinct(words(letters))).alias("word"))
 
-    Copies of one passage count as one surrounding.  Term frequencies cover all
-    documents, but are kept only for the terms in question.
-    """
-    spark = docs.sparkSession
-    apart = mentions.select("entity", "around", F.explode(F.array_distinct(
-        F.transform("near", lambda x: x["term"]))).alias("term")).distinct()
-    pairs = apart.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(
-        F.col("n_both") >= SUPPORT)
-    # written first, so that Spark knows its size when it plans the join with all words
-    path = work_location(spark, "entity-terms")
-    pairs.write.parquet(path)
-    pairs = spark.read.schema(pairs.schema).parquet(path)
-    n = docs.count()
-    entities = mentions.groupBy("entity").agg(F.count_distinct("around").alias("n_entity"))
-    letters = F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}]+", " ")
-    frequency = (docs.select(F.explode(F.array_distinct(words(letters))).alias("term"))
-                 .join(pairs.select("term").distinct(), "term", "left_semi")
+
+def disclosing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(entity, term, disclosure) for terms near an entity; all counts are numbers of texts."""
+    n = float(texts.count())
+    pairs = (mentions.select("hash", "entity", F.explode("near").alias("term")).distinct()
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= SUPPORT))
+    entities = (mentions.select("hash", "entity").distinct()
+                .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
+    letters = F.lower(F.regexp_replace("text", r"[^\p{L}]+", " "))
+    frequency = (texts.select(F.explode(F.array_distinct(words(letters))).alias("term"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    share = lambda column: F.least(F.col(column) / F.lit(float(n)), F.lit(1.0))
-    disclosure = (F.log(F.least(F.col("n_both") / F.greatest("n_term", "n_both"), F.lit(1.0)))
-                  - F.log(share("n_entity"))) / -F.log(share("n_entity"))
+    known = F.log(F.lit(n) / F.col("n_entity"))
+    disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term")) + known, known)
     return (pairs.join(entities, "entity").join(frequency, "term")
-            .select("entity", "term", F.coalesce(disclosure, F.lit(0.0)).alias("disclosure"))
+            .select("entity", "term", disclosure.alias("disclosure"))
             .where(F.col("disclosure") >= GENERALIZE))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, ``formats`` (see ``find_formats``) and ``terms``.
 
-    ``terms`` holds the words that disclose an entity, as (start, end, kind),
-    where kind is ``remove`` or ``generalize``.  Repeated rows stay repeated;
-    null keys and null texts keep their row, without terms for the null text.
+    ``terms`` holds every occurrence of the words that disclose an entity, as
+    (start, end, kind), where kind is ``remove`` or ``generalize``.  Repeated
+    rows stay repeated; null keys and null texts keep their row, without terms
+    for the null text.
     """
     spark = docs.sparkSession
-    path = work_location(spark, "mentions")
-    _mentions(docs, key, text).write.parquet(path)
-    mentions = spark.read.parquet(path)
-    terms = disclosing_terms(docs, mentions, text)
+    folder = work_location(spark, "personal-data")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written first, so that Spark knows the size when it plans the next join."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    texts = stored(docs.select(F.col(text).alias("text")).dropna().distinct().select(
+        F.xxhash64("text").alias("hash"), "text"), "texts")
+    mentions = stored(_mentions(texts), "mentions")
+    terms = stored(disclosing_terms(texts, mentions).groupBy("term").agg(
+        F.max("disclosure").alias("disclosure")), "terms")
     action = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalize")
-    spans = (mentions.select("__id", "__hash", "entity", F.explode("near").alias("x"))
-             .withColumn("term", F.col("x.term")).join(terms, ["entity", "term"])
-             .groupBy("__id", "__hash").agg(F.array_sort(F.collect_set(F.struct(
-                 F.col("x.start").alias("start"), F.col("x.end").alias("end"),
-                 action.alias("kind")))).alias("terms")))
-    rows = docs.select(F.col(key).alias("__key"), F.xxhash64(text).alias("__text"),
+    hits = stored(_text_words(texts).withColumn("term", F.lower("word")).join(terms, "term")
+                  .groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("word", action)))
+                                       .alias("actions")), "hits")
+    # only the words in question are looked up, so that long texts do not list all of theirs
+    wanted = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("actions"), "|"), F.lit(r")(?!\p{L})"))
+    marked = F.transform(match_spans(F.col("text"), wanted), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"),
+        F.element_at("actions", s["match"]).alias("kind")))
+    spans = stored(texts.join(hits, "hash").select("hash", marked.alias("terms")), "spans")
+    rows = docs.select(F.col(key).alias("__key"), F.xxhash64(text).alias("hash"),
                        find_formats(F.col(text)).alias("formats"))
-    same = F.col("__key").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash"))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    return rows.join(spans, same, "left").select(
+    return rows.join(spans, "hash", "left").select(
         F.col("__key").alias(key), "formats", F.coalesce("terms", none).alias("terms"))
 
 

@@ -28,7 +28,7 @@ def words(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches with their code point positions, end exclusive.
 
     The text between matches and the matches themselves add up to the text, so
