@@ -5,7 +5,8 @@ whoever knows the word knows the person.  Co-occurrence over the whole corpus
 measures this.  For an entity ``e`` (one address, number or card) and a term
 ``t`` near it, ``PMI(t; e) / -log p(e)`` is the share of the entity's
 information that the term discloses: 1 if the term only occurs with the entity,
-0 if it says nothing.  Terms above a
+0 if it says nothing.  Few texts prove little, so the probability of the entity
+given the term is the lower end of its confidence interval.  Terms above a
 threshold are generalised or removed wherever they stand, also in texts without
 the entity.  Copies of a text count once.
 """
@@ -35,8 +36,8 @@ SPANS = "array<struct<start:int,end:int,kind:string,match:string>>"
 TERM = r"\p{L}{3,}"
 #: Characters read on either side of an entity.
 NEARBY = 60
-#: Texts in which a term must meet an entity before it is judged.
-SUPPORT = 3
+#: Standard deviations between an estimate and the lower end of its interval.
+CONFIDENCE = 1.96
 GENERALIZE = 0.6
 REMOVE = 0.9
 
@@ -100,18 +101,26 @@ def _text_words(texts: DataFrame) -> DataFrame:
     return texts.select("hash", F.explode(F.array_distinct(words(letters))).alias("word"))
 
 
+def _at_least(part: Column, whole: Column) -> Column:
+    """The lower end of Wilson's interval for a share of ``part`` in ``whole``."""
+    z = CONFIDENCE ** 2
+    p = part / whole
+    return (p + z / (2 * whole) - CONFIDENCE * F.sqrt(
+        p * (1 - p) / whole + z / (4 * whole * whole))) / (1 + z / whole)
+
+
 def disclosing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """(entity, term, disclosure) for terms near an entity; all counts are numbers of texts."""
     n = float(texts.count())
     pairs = (mentions.select("hash", "entity", F.explode("near").alias("term")).distinct()
-             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= SUPPORT))
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")))
     entities = (mentions.select("hash", "entity").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
     letters = F.lower(F.regexp_replace("text", r"[^\p{L}]+", " "))
     frequency = (texts.select(F.explode(F.array_distinct(words(letters))).alias("term"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     known = F.log(F.lit(n) / F.col("n_entity"))
-    disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term")) + known, known)
+    disclosure = F.try_divide(F.log(_at_least(F.col("n_both"), F.col("n_term"))) + known, known)
     return (pairs.join(entities, "entity").join(frequency, "term")
             .select("entity", "term", disclosure.alias("disclosure"))
             .where(F.col("disclosure") >= GENERALIZE))
