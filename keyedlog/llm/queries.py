@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.llm import chat, decontaminate, jaccard, language, licenses, pieces, pii, quality, secrets, warc
+from keyedlog.llm import chat, decontaminate, jaccard, language, licenses, pieces, pii, quality, secrets, topk, warc
 from keyedlog.llm.text import span_list
 from keyedlog.session import work_location
 
@@ -106,3 +106,9 @@ def license_notices(spark: SparkSession, location: str) -> DataFrame:
     """Every licence notice in the documents with its family, or unknown."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     return licenses.find_licenses(docs, licenses.learn(docs))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 vectors with the highest scores for every twentieth vector, exactly."""
+    found = topk.exact_top(_table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
