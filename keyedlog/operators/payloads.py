@@ -111,21 +111,29 @@ def classify(value: Column, registry: Registry, framing: str,
     return status, writer, body
 
 
-def decode_frames(df: DataFrame, registry: Registry, framing: str, reader_id: int,
+def decode_frames(df: DataFrame, registry: Registry, framing: str | dict[str, str], reader_id: int,
                   expected: str = OBSERVATION) -> DataFrame:
     """Add ``status``, ``writer_id`` and ``record`` (resolved to the reader schema).
 
-    ``record`` is null unless ``status`` is ``ok``.  The body decoder only sees
-    rows whose header passed.
+    ``framing`` is that of all values, or one for each topic in ``df``; values of
+    other topics get no status.  ``record`` is null unless ``status`` is ``ok``.
+    The body decoder only sees rows whose header passed, whatever their topic.
     """
-    status, writer, body = classify(F.col("value"), registry, framing, expected)
+    if isinstance(framing, str):
+        framed, parts = F.lit(True), classify(F.col("value"), registry, framing, expected)
+    else:
+        framed, parts = F.col("topic").isin(*framing), [F.lit(None)] * 3
+        for topic, kind in framing.items():
+            found = classify(F.col("value"), registry, kind, expected)
+            parts = [F.when(F.col("topic") == topic, new).otherwise(old)
+                     for new, old in zip(found, parts, strict=True)]
+    status, writer, body = parts
     staged = df.withColumn("_status", status).withColumn("writer_id", writer)
     decoder = avro.body_decoder(registry.texts(), registry.schema(reader_id))
-    decoded = staged.withColumn("_decoded", decoder(
-        F.when(F.col("_status").isNull(), body), F.when(F.col("_status").isNull(),
-                                                         F.col("writer_id"))))
+    to_check = framed & F.col("_status").isNull()
+    decoded = staged.withColumn("_decoded", decoder(F.when(to_check, body), F.when(to_check, F.col("writer_id"))))
     final = F.coalesce(F.col("_status"), F.when(F.col("_decoded.ok"), F.lit("ok"))
-                       .otherwise(F.lit("bad_body")))
+                       .when(framed, F.lit("bad_body")))
     out = decoded.withColumn("status", final)
     out = out.withColumn("record", F.when(F.col("status") == "ok", F.col("_decoded.record")))
     return out.drop("_status", "_decoded")

@@ -107,16 +107,20 @@ def with_source_position(records: DataFrame) -> DataFrame:
         "offset", "source_offset")
 
 
-def reroute(records: DataFrame, topic: str, n: int) -> DataFrame:
+def reroute(records: DataFrame, topic: str, n: int, null_partition: int | None = None) -> DataFrame:
     """Copy records into a topic of ``n`` partitions by key hash, keeping each key's order.
 
     Offsets follow (timestamp, source partition, source offset), so two records
-    of one key keep their relative order in the new partition.  The key is
+    of one key keep their relative order in the new partition.  Null keys are
+    spread over all partitions unless ``null_partition`` names theirs.  The key is
     hashed before copies of a source position are removed (copies are
     identical), so hashing stays in the scan's tasks.
     """
     src = with_source_position(records.drop("topic"))
     routed = partition_by_key(src, n, ["source_partition", "source_offset"])
+    if null_partition is not None:
+        routed = routed.withColumn("partition", F.when(F.col("key").isNull(), null_partition).otherwise(
+            F.col("partition")))
     routed = routed.dropDuplicates(["source_partition", "source_offset"])
     return produce(routed, topic, ["timestamp", "source_partition", "source_offset"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions import text
 from keyedlog.operators import reports, tables
-from keyedlog.session import path_exists, work_location
+from keyedlog.session import read_if_any, work_location
 from keyedlog.sources import commits as commit_log
 from keyedlog.sources.logs import (ENVELOPE, POSITION, distinct_records, read_from_offsets,
                                    read_from_positions, read_partitions, read_table,
@@ -117,9 +117,7 @@ WHERE topic = 'free-text' AND ("partition" = 0 OR ("partition" = 2 AND "offset"
 def _commits(spark: SparkSession, location: str, saved: str | None) -> DataFrame:
     """The commit log of the tables, with the commits that jobs have saved since."""
     commits = read_table(spark, location, COMMITS)
-    if saved and path_exists(spark, saved):
-        return commits.unionByName(spark.read.parquet(saved))
-    return commits
+    return commits.unionByName(read_if_any(spark, saved, commit_log.COMMIT_SCHEMA)) if saved else commits
 
 
 def list_subscribed_records(spark: SparkSession, location: str, group: str = "listing-app",

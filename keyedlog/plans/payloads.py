@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.functions.text import labeled_line, upper_full
+from keyedlog.functions.text import labeled_line, upper_full, utf8_text
 from keyedlog.operators import tables
 from keyedlog.operators.payloads import (SCHEMA_ID, SINGLE_OBJECT,
                                          Registry, decode_frames, encode_frames,
@@ -303,3 +303,23 @@ def ingest_weather_schema_id(spark: SparkSession, location: str) -> DataFrame:
     """Landed responses as schema-id framed observations keyed by requested city."""
     return _ingest(spark, location, SCHEMA_ID, REGISTRY_TOPIC)
 
+
+def archive_topics(records: DataFrame, reg: Registry, framing: dict[str, str], out: str) -> DataFrame:
+    """Archive raw records of many topics as readable text, each value by its topic's format.
+
+    ``records`` has keys and values as the bytes that a broker delivers.  Values
+    of the topics in ``framing`` are encoded observations, archived as JSON; all
+    others are text.  One pass decodes every topic.  ``raw`` keeps the bytes of
+    values that cannot be decoded, with the reason in ``status``.
+    """
+    reader = reg.id_for(OBSERVATION_SUBJECT, 1)
+    decoded = decode_frames(spread_rows(records), reg, framing, reader)
+    plain = ~F.col("topic").isin(*framing)
+    status = F.when(plain, F.when(F.col("value").isNull(), "null").otherwise("ok")).otherwise(F.col("status"))
+    text = F.when(plain, utf8_text(F.col("value"))).otherwise(
+        F.to_json("record", {"ignoreNullFields": "false"}))
+    rows = decoded.select("topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("key"),
+                          status.alias("status"), text.alias("text"),
+                          F.when(~status.isin("ok", "null"), F.col("value")).alias("raw"))
+    distinct_records(rows).write.partitionBy("topic").parquet(out)
+    return records.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from keyedlog.functions.hashing import string_hash_partition
 from keyedlog.operators import routing
 from keyedlog.operators.joins import small_side
-from keyedlog.session import path_exists, work_location
+from keyedlog.session import work_location
+from keyedlog.sources import appends
 from keyedlog.sources.logs import read_table, select_topic, spread_rows, utc_instant
 
 OUTBOUND = "outbound_messages"
 MESSAGE_COLUMNS = ["message_id", "key", "value", "topic", "partition", "offset", "timestamp"]
+MESSAGE_SCHEMA = ("message_id bigint, key string, value string, topic string, partition int, offset bigint, "
+                  "timestamp timestamp")
 MESSAGE_ORDER = ["timestamp", "message_id"]
 
 
@@ -30,15 +33,21 @@ def outbound(spark: SparkSession, location: str, route=None) -> DataFrame:
     return msgs.dropDuplicates(["message_id"])
 
 
-def _append(routed: DataFrame, topic: str, folder: str) -> DataFrame:
-    """Append routed messages to a topic folder, after the records it already holds."""
+def append_messages(routed: DataFrame, topic: str, folder: str, name: str | None = None,
+                    after: DataFrame | None = None) -> DataFrame:
+    """Append routed messages to a topic folder, after the records it already holds.
+
+    ``after`` has records of the topic that are stored elsewhere.  An append
+    whose ``name`` is finished is not made again.  Returns the folder's records.
+    """
     spark = routed.sparkSession
-    base = None
-    if path_exists(spark, folder):
-        held = spark.read.parquet(folder).where(F.col("topic") == topic)
-        base = routing.end_offsets(held).select("partition", "base")
-    routing.write_topic(routing.produce(routed, topic, MESSAGE_ORDER, base).select(*MESSAGE_COLUMNS), folder)
-    return spark.read.parquet(folder).select(*MESSAGE_COLUMNS)
+    if name is None or name not in appends.finished(spark, folder):
+        held = appends.read(spark, folder, MESSAGE_SCHEMA).where(F.col("topic") == topic)
+        held = held.select("topic", "partition", "offset")
+        base = routing.end_offsets(held if after is None else held.union(after.select(held.columns)))
+        new = routing.produce(routed, topic, MESSAGE_ORDER, base.select("partition", "base"))
+        appends.append(new.select(*MESSAGE_COLUMNS), folder, name, ["topic", "partition"])
+    return appends.read(spark, folder, MESSAGE_SCHEMA)
 
 
 def produce_with_default_partitioner(spark: SparkSession, location: str, topic: str = "outbound",
@@ -48,7 +57,7 @@ def produce_with_default_partitioner(spark: SparkSession, location: str, topic:
     ``out`` is the topic's folder; offsets continue after what it holds.
     """
     routed = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
-    return _append(routed, topic, out or work_location(spark, "topic"))
+    return append_messages(routed, topic, out or work_location(spark, "topic"))
 
 
 def produce_with_string_hash_partitioner(spark: SparkSession, location: str, topic: str = "outbound",
@@ -61,9 +70,8 @@ def produce_with_string_hash_partitioner(spark: SparkSession, location: str, top
         "partition", string_hash_partition("key", n)))
     routed, rejected = msgs.where(F.col("key").isNotNull()), msgs.where(F.col("key").isNull())
     out = out or work_location(spark, "topic")
-    rejected.select("message_id", F.lit("null_key").alias("reason")).write.mode(
-        "append").parquet(f"{out}-rejected")
-    return _append(routed, topic, out)
+    appends.append(rejected.select("message_id", F.lit("null_key").alias("reason")), f"{out}-rejected")
+    return append_messages(routed, topic, out)
 
 
 def compare_partitioners(spark: SparkSession, location: str, n: int = 3) -> DataFrame:
@@ -83,11 +91,13 @@ def reroute_by_key(spark: SparkSession, location: str, source_topic: str = "user
                                           "source_partition", "source_offset")
 
 
-def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-text") -> DataFrame:
+def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-text",
+                    out: str | None = None) -> DataFrame:
     """Append outbound messages to an existing text topic, continuing each partition's offsets.
 
     Partitions of the target, sorted, are slots 0..n-1; a key goes to slot
-    murmur2 mod n.  The appended records land in a topic folder as new files.
+    murmur2 mod n.  The appended records land in ``out``, the folder of what jobs
+    have added to the topic, and follow what it holds.
     """
     log = read_table(spark, location, "text_records").where(F.col("topic") == topic)
     slots = routing.index_partitions(log, topic)
@@ -96,11 +106,7 @@ def append_to_topic(spark: SparkSession, location: str, topic: str = "alerts-tex
     msgs = outbound(spark, location, lambda m: routing.partition_by_key(m, n, ["message_id"]))
     # Map slot 0..n-1 to the partition number: one row per partition.
     msgs = msgs.withColumnRenamed("partition", "slot").join(small_side(slots), "slot").drop("slot")
-    base = routing.end_offsets(log).select("partition", "base")
-    appended = routing.produce(msgs, topic, MESSAGE_ORDER, base).select(*MESSAGE_COLUMNS)
-    out = work_location(spark, "appended")
-    routing.write_topic(appended, out)
-    return spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+    return append_messages(msgs, topic, out or work_location(spark, "appended"), after=log)
 
 
 def events_to_log(spark: SparkSession, location: str, topic: str = "events", n: int = 3) -> DataFrame:

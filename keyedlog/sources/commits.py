@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "next_offset", "committed_at"]
+COMMIT_SCHEMA = ("group_id string, topic string, partition int, next_offset bigint, "
+                 "committed_at timestamp")
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 
 

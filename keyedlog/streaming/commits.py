@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.session import path_exists
-from keyedlog.sources.commits import new_commits
+from keyedlog.session import path_exists, read_if_any
+from keyedlog.sources.commits import COMMIT_SCHEMA, GROUP_PARTITION, new_commits
 from keyedlog.sources.logs import read_from_positions, read_table_stream, select_topic
 from keyedlog.streaming.sinks import read_batches, run_available, write_batch
 
@@ -24,11 +24,10 @@ def commit_after_write_handler(starts: DataFrame, group: str, out: str, commit_l
         try:
             write_batch(rows.drop("topic"), out, batch_id)
             commits = new_commits(rows, group)
-            if path_exists(batch.sparkSession, commit_log):
-                before = committed_positions(batch.sparkSession, commit_log).select(
-                    "group_id", "topic", "partition", F.col("next_offset").alias("_before"))
-                commits = commits.join(before, ["group_id", "topic", "partition"], "left").withColumn(
-                    "next_offset", F.greatest("next_offset", "_before")).drop("_before")
+            before = committed_positions(batch.sparkSession, commit_log).select(
+                *GROUP_PARTITION, F.col("next_offset").alias("_before"))
+            commits = commits.join(before, GROUP_PARTITION, "left").withColumn(
+                "next_offset", F.greatest("next_offset", "_before")).drop("_before")
             commits.write.mode("append").parquet(commit_log)
         finally:
             rows.unpersist()
@@ -59,8 +58,8 @@ def consumed(spark: SparkSession, out: str) -> DataFrame:
 
 def committed_positions(spark: SparkSession, commit_log: str) -> DataFrame:
     """The group's latest commit per partition in the commit log written by the handler."""
-    commits = spark.read.parquet(commit_log)
-    return commits.groupBy("group_id", "topic", "partition").agg(
+    commits = read_if_any(spark, commit_log, COMMIT_SCHEMA)
+    return commits.groupBy(*GROUP_PARTITION).agg(
         F.max("next_offset").alias("next_offset"))
 
 

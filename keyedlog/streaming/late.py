@@ -22,20 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.session import path_exists
+from keyedlog.session import read_if_any
 from keyedlog.operators import windows
 from keyedlog.operators.ordered import running_max_by_offset
 from keyedlog.sources.logs import read_table_stream
 from keyedlog.streaming.sinks import run_available, write_batch
 
 TOPIC_PARTITION = ["topic", "partition"]
+STATE_SCHEMA = "topic string, partition int, stream_time timestamp, last_offset bigint, batch_id bigint"
 
 
-def carried_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+def carried_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     """Per partition ``stream_time`` and ``last_offset`` after the batch before ``batch_id``."""
-    if not path_exists(spark, state_dir):
-        return None
-    states = spark.read.parquet(state_dir)
+    states = read_if_any(spark, state_dir, STATE_SCHEMA)
     earlier = states.where(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id")).scalar()
     return earlier.where(F.col("batch_id") == last).drop("batch_id")
@@ -48,13 +47,9 @@ def late_rule_handler(out: str, size: str, grace_seconds: int):
         spark = spark_holder.setdefault("s", batch.sparkSession)
         prev = carried_state(spark, f"{out}/state", batch_id)
         recs = batch.select("topic", "partition", "offset", "value", "timestamp").distinct()
-        if prev is not None and len(prev.take(1)):
-            recs = recs.join(prev, TOPIC_PARTITION, "left").where(
-                F.col("offset") > F.coalesce(F.col("last_offset"), F.lit(-1)))
-            carried = F.col("stream_time")
-        else:
-            prev = None
-            carried = F.lit(None).cast("timestamp")
+        recs = recs.join(prev, TOPIC_PARTITION, "left").where(
+            F.col("offset") > F.coalesce(F.col("last_offset"), F.lit(-1)))
+        carried = F.col("stream_time")
         recs = recs.withColumn("_carried", carried).select(
             "topic", "partition", "offset", "value", "timestamp", "_carried")
         timed = running_max_by_offset(recs, TOPIC_PARTITION, "timestamp", "_run")
@@ -67,13 +62,9 @@ def late_rule_handler(out: str, size: str, grace_seconds: int):
         write_batch(deltas, f"{out}/deltas", batch_id)
         moved = recs.groupBy(*TOPIC_PARTITION).agg(
             F.max("timestamp").alias("_ts"), F.max("offset").alias("_off"))
-        if prev is not None:
-            state = prev.join(moved, TOPIC_PARTITION, "full").select(
-                *TOPIC_PARTITION, F.greatest("stream_time", "_ts").alias("stream_time"),
-                F.greatest("last_offset", "_off").alias("last_offset"))
-        else:
-            state = moved.select(*TOPIC_PARTITION, F.col("_ts").alias("stream_time"),
-                                 F.col("_off").alias("last_offset"))
+        state = prev.join(moved, TOPIC_PARTITION, "full").select(
+            *TOPIC_PARTITION, F.greatest("stream_time", "_ts").alias("stream_time"),
+            F.greatest("last_offset", "_off").alias("last_offset"))
         write_batch(state, f"{out}/state", batch_id)
 
     return handle

@@ -156,3 +156,28 @@ def test_daily_weather_equals_plain_python(spark, odd):
         assert [r.mean_temp, r.mean_pressure, r.mean_humidity] == pytest.approx(
             [mean("temp"), mean("pressure"), mean("humidity")])
         assert r.main_condition == min(mains, key=lambda m: (-mains[m], m), default=None)
+
+
+def test_archive_of_mixed_topics(spark, odd, tmp_path):
+    """One pass gives each topic what its own decoding gives, and keeps bytes that no decoder reads."""
+    weather = spark.read.parquet(f"{odd}/weather_payloads.parquet").withColumn("key", F.encode("key", "UTF-8"))
+    text = spark.read.parquet(f"{odd}/text_records.parquet").select(
+        *[F.encode(c, "UTF-8").alias(c) for c in ("key", "value")], "topic", "partition", "offset", "timestamp")
+    reg = payloads.registry(spark, odd)
+    got = payloads.archive_topics(text.unionByName(weather), reg, payloads.FRAMING, str(tmp_path / "archive"))
+    rows = {(r.topic, r.partition, r.offset): r for r in got.collect()}
+    assert got.count() == len(rows)
+    plain = spark.read.parquet(f"{odd}/text_records.parquet").distinct().collect()
+    for r in plain:
+        row = rows[r.topic, r.partition, r.offset]
+        assert (row.key, row.text, row.status, row.raw) == (r.key, r.value, "null" if r.value is None else "ok", None)
+    listed = {(r.partition, r.offset): r.record for r in payloads.list_decoded_weather(spark, odd).collect()}
+    assert {k[1:]: r.text for k, r in rows.items() if k[0] == "weather-obs" and r.status == "ok"} == listed
+    usage = {}
+    for k, r in rows.items():
+        if k[0] in payloads.FRAMING:
+            usage[k[0], r.status] = usage.get((k[0], r.status), 0) + 1
+            assert (r.raw is not None) == (r.status not in ("ok", "null"))
+    counts = payloads.payload_schema_usage(spark, odd).groupBy("topic", "status").agg(F.sum("records").alias("n"))
+    assert usage == {(r.topic, r.status): r.n for r in counts.collect()}
+    assert len(rows) == len(plain) + sum(usage.values())
