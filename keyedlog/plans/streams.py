@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedlog.operators import windows
-from keyedlog.operators.payloads import SCHEMA_ID
-from keyedlog.plans.payloads import OBSERVATION_SUBJECT, REGISTRY_TOPIC, registry
+from keyedlog.operators.payloads import SCHEMA_ID, Registry
+from keyedlog.plans.payloads import (OBSERVATION_SUBJECT, READINGS_SUBJECT, REGISTRY_TOPIC, UPPER_SUBJECT,
+                                      registry)
 from keyedlog.session import work_location
+from keyedlog.sources import appends
 from keyedlog.sources.commits import group_starts
 from keyedlog.sources.logs import read_table
 from keyedlog.streaming import commits as commit_stream
-from keyedlog.streaming import copy, counts, late
+from keyedlog.streaming import copy, counts, late, weather
 from keyedlog.streaming import tables as stream_tables
 
 TEXT = "text_records"
@@ -118,6 +120,21 @@ def ingest_weather_stream(spark: SparkSession, location: str,
                                                                 "timestamp")
 
 
+def responses_to_cities(spark: SparkSession, landed: str, out: str, reg: Registry,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Bring the weather flow up to date with the landed responses; returns the latest readings per city.
+
+    ``out`` holds both streams' outputs and checkpoints: run again with it, they
+    go on where they stopped.
+    """
+    observation = reg.id_for(OBSERVATION_SUBJECT, 1)
+    weather.observe_responses(spark, landed, f"{out}/observations", f"{out}/checkpoints/observations", reg,
+                              observation, files_per_batch=files_per_batch)
+    weather.publish_cities(spark, f"{out}/observations/topic", f"{out}/published", f"{out}/checkpoints/published",
+                           reg, observation, reg.latest(UPPER_SUBJECT), reg.latest(READINGS_SUBJECT))
+    return appends.current(spark, f"{out}/published/cities", weather.CITIES)
+
+
 # The streaming jobs end in the same tables as these batch queries.
 HEAVY_USERS_CHANGELOG_SQL = """
 SELECT value AS "user",

@@ -48,17 +48,18 @@ def run_available(stream: DataFrame, handler: BatchFn, checkpoint: str,
     return query
 
 
-def fan_out_handler(branches: dict[str, Callable[[DataFrame], DataFrame]], out: str) -> BatchFn:
+def fan_out_handler(branches: dict[str, Callable[[DataFrame, int], DataFrame]], out: str,
+                    write: Callable[[DataFrame, str, int], None] = write_batch) -> BatchFn:
     """One micro-batch feeding several outputs: computed once, each branch written.
 
-    The batch is persisted so the branches share its upstream work; each
-    branch replaces its own ``out/<branch>/batch_id=N`` folder.
+    The batch is persisted so the branches share its upstream work; ``write``
+    stores the rows of a branch in ``out/<branch>`` under the batch's number.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, make in branches.items():
-                write_batch(make(batch), f"{out}/{name}", batch_id)
+                write(make(batch, batch_id), f"{out}/{name}", batch_id)
         finally:
             batch.unpersist()
     return handle

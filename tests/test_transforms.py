@@ -92,8 +92,8 @@ def test_landed_responses_and_fan_out(spark, tmp_path):
     parsed = {r.source_file.rsplit("/", 1)[-1]: r.error for r in to_observations(bodies).collect()}
     assert parsed == {"a.json": None, "b.json": "not_json"}
     out = str(tmp_path / "out")
-    handle = fan_out_handler({"ok": lambda b: b.where("error is null").select("source_file"),
-                              "bad": lambda b: b.where("error is not null").select("source_file")}, out)
+    handle = fan_out_handler({"ok": lambda b, _: b.where("error is null").select("source_file"),
+                              "bad": lambda b, _: b.where("error is not null").select("source_file")}, out)
     handle(to_observations(bodies), 0)
     handle(to_observations(bodies), 0)  # a replayed batch replaces its output
     assert spark.read.parquet(f"{out}/ok").count() == 1
