@@ -5,17 +5,18 @@ group.  Two texts share at most the sum of the smaller counts, so a tree of
 boxes over these points finds the pairs that can be similar enough; only these
 are compared shingle by shingle.
 
-One tree over all texts would compare everything with everything.  The points
-are therefore dealt out into pages: similar texts must share one of their
-rarest shingles, and each shared one is a page.  Within a page, all texts are
-first compared with one of them; the tree then searches only between texts
-that are not connected yet.  So a large family of copies costs one comparison
-for each copy, not one for each pair.
+One tree over all texts would compare everything with everything.  Similar texts
+must share one of their rarest shingles, and each shared one is a page.  Every
+text is first compared with one other: of the texts that stand for its pages,
+the one that it shares most pages with.  So a large family of copies costs one
+comparison for each copy, not one for each pair.  Trees are then searched only
+for pairs of texts that are not connected yet.  Pages with the same smallest
+text, which mostly hold the same family, share one tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,15 @@ SHINGLE = 3
 #: Linked if ``100 * intersection >= percent * union``; this is the default percentage.
 PERCENT = 90
 GROUPS = 64
-#: In a long text all coarse groups fill up alike, so it is also counted in finer ones.
-FINE, LONG = 1024, 2_000
-#: Counters for how frequent shingles are in the corpus.
-COUNTERS = 1 << 18
+#: Counters for how frequent shingles are in the corpus, and how many bits of a hash choose one.
+COUNTERS_BITS = 20
 CHUNKS = 64
-LEAF = 64
-#: Texts of a page that one task searches; larger pages are split.
-PAGE = 4_000
+#: Points in a leaf of the tree, and boxes in a box.
+LEAF, BRANCHES = 32, 8
+#: Texts on either side of a search that one task makes; larger trees are split.
+BLOCK = 4_000
+#: Shingles up to which a text is kept as the list of its finest groups, which tell nearly all shingles apart.
+SHORT, FINEST = 512, 1 << 16
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -93,21 +95,33 @@ def _name(shingles: np.ndarray) -> int:
     return int(_mixed(shingles * _MIX).sum(dtype=np.uint64).view(np.int64))
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64)
+
+
+def _fine_groups(size: int) -> int:
+    """Groups for the closer look at a text: a power of two, so that they can be folded into fewer.
+
+    Groups have two to four shingles on average, so a byte holds any count.
+    """
+    return max(GROUPS, 1 << max(size.bit_length() - 2, 0))
+
+
 def _frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
-    """How many texts have a shingle in each of ``COUNTERS`` classes, over all texts."""
+    """How many texts have the shingles of each counter, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(1 << COUNTERS_BITS, np.int32)
         for batch in batches:
             found = np.concatenate([*shingle_sets(batch.column(0).to_pylist(), shingle), _NONE])
-            total += np.bincount((found >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
+            np.add.at(total, _counter(found), 1)
         yield rows(dict(enumerate(total.reshape(CHUNKS, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.int64)
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.int32)
         yield rows(total)
 
     def rows(total: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -118,7 +132,7 @@ def _frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
     schema = "chunk int, counts binary"
     summed = (docs.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema)
               .orderBy("chunk").collect())
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in summed])
+    return np.concatenate([np.frombuffer(r["counts"], np.int32) for r in summed])
 
 
 def _points(docs: DataFrame, frequency: Broadcast, shingle: int, percent: int) -> DataFrame:
@@ -127,25 +141,27 @@ def _points(docs: DataFrame, frequency: Broadcast, shingle: int, percent: int) -
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for batch in batches:
-            node, size, counts, fine, rare = [], [], [], [], []
+            node, size, counts, fine, finest, rare = [], [], [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), shingle):
                 n = len(s)
                 size.append(n)
                 node.append(_name(s) if n else None)
-                groups = np.bincount((s % np.uint64(FINE)).astype(np.int64), minlength=FINE)
+                most = _fine_groups(n)
+                groups = np.bincount((s % np.uint64(most)).astype(np.int64), minlength=most)
                 counts.append(groups.reshape(-1, GROUPS).sum(axis=0).astype(np.int32).tobytes())
-                fine.append(groups.astype(np.int32).tobytes() if n >= LONG else None)
-                order = np.lexsort((s, often[(s >> np.uint64(46)).astype(np.int64)]))
+                fine.append(groups.astype(np.uint8).tobytes())
+                finest.append(np.sort(s % np.uint64(FINEST)).astype(np.uint16).tobytes() if n <= SHORT else fine[-1])
+                order = np.lexsort((s, often[_counter(s)]))
                 rare.append(s[order[:n + percent * n // -100 + 1]].view(np.int64) if n else ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
                  pa.array(counts, pa.binary()), pa.array(fine, pa.binary()),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["id", "node", "size", "counts", "fine", "rare"])
+                 pa.array(finest, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                ["id", "node", "size", "counts", "fine", "finest", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(describe, f"id {kind}, node long, size long, counts binary, fine binary, "
-                                     "rare array<long>")
+                                     "finest binary, rare array<long>")
 
 
 def _similar(percent: int):
@@ -176,66 +192,153 @@ def _allowed(both, sizes, percent: int):
     return (100 + percent) * both >= percent * sizes
 
 
-def search_page(size: np.ndarray, part: np.ndarray, counts: np.ndarray, percent: int
-                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of pairs that can be linked and are in different parts.
-
-    Points in order of size fill the leaves of a tree; a leaf's box is the
-    largest count per group.  A pair of leaves is opened only if its boxes and
-    smallest sizes allow a link.
+class Groups:
+    """A text's shingles by group: counts of all groups, or a list of the finest ones."""
+
+    def __init__(self, data: bytes, listed: bool) -> None:
+        self.listed = listed
+        self.groups = np.frombuffer(data, np.uint16 if listed else np.uint8)
+        if listed:
+            self.different = np.unique(self.groups)
+
+    def counts(self, n: int) -> np.ndarray:
+        """Shingles in each of ``n`` groups, for a power of two."""
+        if self.listed:
+            return np.bincount(self.groups % n, minlength=n)
+        return self.groups.reshape(-1, n).sum(axis=0)
+
+    def overlap(self, other: Groups) -> int:
+        """The most shingles that two texts can share."""
+        if self.listed and other.listed:
+            both = len(np.intersect1d(self.different, other.different, assume_unique=True))
+            return both + min(len(g.groups) - len(g.different) for g in (self, other))
+        n = min(len(g.groups) for g in (self, other) if not g.listed)
+        return int(np.minimum(self.counts(n), other.counts(n)).sum())
+
+
+class Tree:
+    """An R-tree over points of counts: each box has the largest count per group and a range of sizes."""
+
+    def __init__(self, size: np.ndarray, counts: np.ndarray) -> None:
+        # slabs of similar size, and within them points that are alike in the first groups
+        slab = np.argsort(np.argsort(size, kind="stable")) // (LEAF * BRANCHES)
+        self.order = np.lexsort((*counts.T[3::-1], slab))
+        low = high = size[self.order]
+        boxes = counts[self.order]
+        self.levels = []
+        for width in [LEAF] + [BRANCHES] * len(size).bit_length():
+            starts = np.arange(0, len(low), width)
+            boxes = np.maximum.reduceat(boxes, starts)
+            low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+            self.levels.append((boxes, low, high))
+            if len(starts) == 1:
+                break
+
+    def leaves(self, size: int, counts: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+        """The points of every leaf that can hold a text linked with the given one."""
+        near = np.zeros(1, np.int64)
+        for level in range(len(self.levels) - 1, -1, -1):
+            boxes, low, high = self.levels[level]
+            near = near[near < len(low)]
+            fits = (percent * low[near] <= 100 * size) & (percent * size <= 100 * high[near])
+            near = near[fits]
+            near = near[_allowed(np.minimum(boxes[near], counts).sum(axis=1), low[near] + size, percent)]
+            if level:
+                near = (near[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
+        for leaf in near:
+            yield self.order[leaf * LEAF:(leaf + 1) * LEAF]
+
+
+def search_tree(size: np.ndarray, part: np.ndarray, counts: np.ndarray, wanted: np.ndarray, others: np.ndarray,
+                percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each wanted point, the positions of others that can be linked with it and are in another part."""
+    tree = Tree(size[others], counts[others])
+    for x in wanted:
+        for leaf in tree.leaves(size[x], counts[x], percent):
+            y = others[leaf]
+            y = y[part[y] != part[x]]
+            y = y[_allowed(np.minimum(counts[y], counts[x]).sum(axis=1), size[y] + size[x], percent)]
+            if len(y):
+                yield x, y
+
+
+def _search_families(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (a, b) that can be linked, from the texts of each (family, i, j).
+
+    With ``closest``, each text only comes with the one that it may share most with.
+    Otherwise, the groups of short texts are listed.
     """
-    order = np.argsort(size, kind="stable")
-    leaves = [order[i:i + LEAF] for i in range(0, len(order), LEAF)]
-    boxes = np.array([counts[leaf].max(axis=0) for leaf in leaves])
-    low = np.array([size[leaf[0]] for leaf in leaves])
-    high = np.array([size[leaf[-1]] for leaf in leaves])
-    for i, leaf in enumerate(leaves):
-        near = np.arange(i, np.searchsorted(percent * low, 100 * high[i], side="right"))
-        near = near[_allowed(np.minimum(boxes[near], boxes[i]).sum(axis=1), low[near] + low[i], percent)]
-        for j in near:
-            other = leaves[j]
-            both = np.minimum(counts[leaf][:, None], counts[other]).sum(axis=2)
-            fits = _allowed(both, size[leaf][:, None] + size[other], percent)
-            x, y = np.nonzero(fits & (part[leaf][:, None] != part[other]))
-            if len(x):
-                yield leaf[x], other[y]
-
-
-def _search_pages(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can be linked, from rows sorted by page."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def pairs(page: pa.Table) -> Iterator[pa.RecordBatch]:
-            node = page["node"].to_numpy()
-            counts = np.frombuffer(b"".join(page["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
-            fine = {i: np.frombuffer(f, np.int32)
-                    for i, f in enumerate(page["fine"].to_pylist()) if f is not None}
-            for x, y in search_page(page["size"].to_numpy(), page["part"].to_numpy(), counts, percent):
-                fits = np.array([i not in fine or j not in fine or _allowed(
-                    np.minimum(fine[i], fine[j]).sum(), fine[i].sum() + fine[j].sum(), percent)
-                    for i, j in zip(x, y, strict=True)])
-                x, y = x[fits], y[fits]
-                a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        key = ("family", "i", "j")
+
+        def pairs() -> pa.RecordBatch:
+            family = pa.Table.from_batches(held)
+            held.clear()
+            node = family["node"].to_numpy()
+            size = family["size"].to_numpy()
+            groups = [Groups(data, not closest and n <= SHORT)
+                      for data, n in zip(family["groups"].to_pylist(), size, strict=True)]
+            counts = np.array([g.counts(GROUPS) for g in groups], np.int64)
+            sides = [np.flatnonzero(family[side].to_numpy()) for side in ("wanted", "other")]
+            both = np.isin(np.arange(len(node)), sides[0]) & np.isin(np.arange(len(node)), sides[1])
+            out = {}
+            for x, ys in search_tree(size, family["part"].to_numpy(), counts, *sides, percent):
+                for y in ys:
+                    # two texts on both sides meet twice
+                    if not closest and both[x] and both[y] and node[x] > node[y]:
+                        continue
+                    shared = groups[x].overlap(groups[y])
+                    if _allowed(shared, size[x] + size[y], percent):
+                        place, share = x if closest else (x, y), shared / (size[x] + size[y])
+                        out[place] = max(out.get(place, (0, 0, 0)), (share, *sorted((node[x], node[y]))))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([int(pair[n]) for pair in out.values()], pa.int64()) for n in (1, 2)], ["a", "b"])
 
         for batch in batches:
-            key = np.stack([batch.column(c).to_numpy() for c in ("page", "share")])
-            cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            keys = np.stack([batch.column(c).to_numpy() for c in key])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 piece = batch.slice(a, b - a)
-                if held and any(held[-1].column(c)[0] != piece.column(c)[0] for c in ("page", "share")):
-                    yield from pairs(pa.Table.from_batches(held))
-                    held = []
+                if held and any(held[-1].column(c)[0] != piece.column(c)[0] for c in key):
+                    yield pairs()
                 held.append(piece)
         if held:
-            yield from pairs(pa.Table.from_batches(held))
+            yield pairs()
 
-    return (rows.repartition("page", "share").sortWithinPartitions("page", "share")
+    return (rows.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
             .mapInArrow(search, "a long, b long"))
 
 
+def _families_apart(crowded: DataFrame, parts: DataFrame, stored: Callable[[DataFrame, str], DataFrame]
+                    ) -> DataFrame:
+    """The texts that share a page but are not connected yet, dealt out to searches of bounded size.
+
+    A search has one block of texts outside the largest part of its family
+    (``wanted``), and one of all texts (``other``).
+    """
+    part = F.coalesce("component", "node").alias("part")
+    members = stored(crowded.select("page", "family", "node", "size").join(parts, "node", "left").select(
+        "page", "family", "node", "size", part), "members")
+    divided = members.groupBy("page").agg((F.min("part") != F.max("part")).alias("divided")).where("divided")
+    members = stored(members.join(divided, "page", "left_semi").drop("page").distinct(), "divided")
+    families = (members.groupBy("family", "part").agg(F.count(F.lit(1)).alias("m")).groupBy("family").agg(
+        F.max(F.struct("m", "part")).alias("main"), F.sum("m").alias("all")))
+    apart = F.col("part") != F.col("main.part")
+    rests, alls = (F.greatest(F.ceil(n / BLOCK), F.lit(1)) for n in (F.col("all") - F.col("main.m"), F.col("all")))
+    block = lambda n: F.pmod(F.xxhash64("node"), n)
+    upto = lambda n: F.sequence(F.lit(0).cast("bigint"), n - 1)
+    pair = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    places = F.transform(upto(rests), lambda i: pair(i, block(alls)))
+    places = F.when(apart, F.array_union(places, F.transform(upto(alls), lambda j: pair(block(rests), j)))
+                    ).otherwise(places)
+    return members.join(families, "family").withColumn("place", F.explode(places)).select(
+        "family", "place.i", "place.j", "node", "size", "part",
+        (apart & (F.col("place.i") == block(rests))).alias("wanted"),
+        (F.col("place.j") == block(alls)).alias("other"))
+
+
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
          percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) per row.
@@ -264,16 +367,20 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int
     member = F.struct("node", "size")
     pages = (shared.groupBy("page").agg(
         F.count(F.lit(1)).alias("n"), F.min(member).alias("first"), F.max(member).alias("last"),
+        F.min(F.struct("size", "node"))["node"].alias("family"),
         F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
         # pages with the same texts would find the same pairs
-        .groupBy("n", "members", "first", "last").agg(F.min("page").alias("page")))
+        .groupBy("n", "members", "first", "last", "family").agg(
+            F.min("page").alias("page"), F.count(F.lit(1)).alias("pages")))
     pages = stored(pages, "pages")
     fits = lambda a, b: percent * F.greatest(a, b) <= 100 * F.least(a, b)
     twos = pages.where("n = 2").where(fits(F.col("first.size"), F.col("last.size"))).select(
         F.col("first.node").alias("a"), F.col("last.node").alias("b"))
-    crowded = stored(shared.join(pages.where("n > 2").select("page", "first", "n"), "page"), "crowded")
-    stars = crowded.where("node <> first.node").where(fits(F.col("size"), F.col("first.size"))).select(
-        F.col("first.node").alias("a"), F.col("node").alias("b"))
+    crowded = stored(shared.join(pages.where("n > 2").select("page", "first", "family", "pages"), "page"), "crowded")
+    closest = F.max(F.struct("pages", "a"))
+    stars = (crowded.where("node <> first.node").where(fits(F.col("size"), F.col("first.size")))
+             .groupBy(F.col("first.node").alias("a"), F.col("node").alias("b")).agg(F.sum("pages").alias("pages"))
+             .groupBy("b").agg(closest.alias("closest")).select("closest.a", "b"))
     counts = nodes.select("node", "counts")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -290,24 +397,13 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int
                       .select("a", "b"), f"{name}-links")
 
     links = verified(twos.union(stars), "first")
+    # each text's closest one alone connects nearly all, so few pairs are left for the search of all
+    for name, groups in (("closest", "fine"), ("all", "finest")):
+        apart = _families_apart(crowded, components(links), lambda rows, of, name=name: stored(rows, f"{name}-{of}"))
+        groups = nodes.select("node", F.col(groups).alias("groups"))
+        found = _search_families(apart.join(groups, "node"), percent, name == "closest")
+        links = links.union(verified(found, name))
     parts = components(links)
-    # texts that share a page but are not connected yet
-    part = F.coalesce("component", "node").alias("part")
-    members = crowded.select("page", "node", "size", "n").join(parts, "node", "left").select(
-        "page", "node", "size", "n", part)
-    largest = (members.groupBy("page", "part").agg(F.count(F.lit(1)).alias("m"))
-               .groupBy("page").agg(F.max(F.struct("m", "part")).alias("main"),
-                                    F.count(F.lit(1)).alias("parts")).where("parts > 1"))
-    shares = F.ceil(F.col("n") / PAGE)
-    own = F.pmod(F.xxhash64("node"), shares)
-    rest = (members.join(largest, "page").withColumn(
-        # members of the largest part stand in one share of the page, all others in every share
-        "share", F.explode(F.when(F.col("part") == F.col("main.part"), F.array(own))
-                           .otherwise(F.sequence(F.lit(0), shares - 1))))
-        .join(nodes.select("node", "counts", "fine"), "node")
-        .select("page", "share", "node", "size", "part", "counts", "fine"))
-    more = verified(_search_pages(rest, percent), "more")
-    parts = components(links.union(more))
 
     group = F.coalesce("component", "node")
     classes = points.select("id", "node", "size").join(parts, "node", "left").select(

@@ -47,7 +47,7 @@ def test_equals_all_pairs_over_a_table(spark, odd):
 
 def test_equals_all_pairs_in_families_of_copies(spark, monkeypatch):
     """Chains of edits: neighbours are linked, the ends of a chain are not."""
-    monkeypatch.setattr(jaccard, "PAGE", 7)
+    monkeypatch.setattr(jaccard, "BLOCK", 7)
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(400)}"
     rows = [(-1, None), (-2, ""), (-3, " \n"), (-4, "Two Words"), (-5, "two  words\n"), (-6, "two")]

@@ -158,3 +158,14 @@ def test_pipeline_drops_copies_with_some_text_added(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+def test_repeated_rows_and_null_ids_leave_one_document(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(3, text), (3, text), (None, text), (None, text), (5, text), (3, "another text under the same number"),
+            (None, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "*", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, [
+        (None, text), (3, "another text under the same number"), (None, None), (7, None)]))
