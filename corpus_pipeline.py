@@ -27,10 +27,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of similar ones."""
-    groups = jaccard.link(docs, shingle=SHINGLE, percent=PERCENT)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One document, that with the smallest id, of every group of similar ones.
+
+    Of rows that repeat both id and text one stays; a null id counts as the smallest.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = jaccard.link(docs.select(row.alias("row"), "text"), key="row", shingle=SHINGLE, percent=PERCENT)
+    rows = groups.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first"))
+    surplus = rows.where("n > 1 OR row <> first").select("row", (F.col("row") == F.col("first")).alias("stays"))
+    docs = docs.select(row.alias("row"), *COLUMNS)
+    known = docs.join(surplus, docs["row"].eqNullSafe(surplus["row"]), "left").drop("row")
+    repeated = known.where("stays").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
+    return known.where("stays IS NULL").select(*COLUMNS).union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
