@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 #: Roles that frame a dialogue rather than take part in it.
 FRAMING = ("system",)
-#: Turns per rendered part; a longer dialogue continues in the next part.
-PART_TURNS = 64
 
 
 def _escaped(text: Column) -> Column:
@@ -25,9 +23,10 @@ def _escaped(text: Column) -> Column:
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                         role: str = "role", text: str = "text",
-                        part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation, participant and part of ``part_turns`` turn numbers.
+                        part_turns: int | None = None) -> DataFrame:
+    """One row per conversation and participant, with the whole dialogue.
 
+    With ``part_turns``, there is one row for each part of so many turn numbers.
     Columns: the conversation, ``speaker``, ``part``, ``n_turns``, ``rendered``
     and ``mask``, run lengths (length, train) in code points that add up to the
     rendered text.  A null role speaks as ``unknown``, a null text is empty and
@@ -36,7 +35,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     """
     rows = turns.select(
         F.col(conversation).alias("c"),
-        F.coalesce(F.floor(F.col(turn) / part_turns), F.lit(0)).cast("long").alias("part"),
+        (F.coalesce(F.floor(F.col(turn) / part_turns), F.lit(0)) if part_turns else F.lit(0)).cast("long")
+        .alias("part"),
         F.struct(F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("unknown")).alias("who"),
                  _escaped(F.col(text)).alias("said")).alias("message")).distinct()
     speakers = (rows.where(~F.col("message.who").isin(*FRAMING))
@@ -46,7 +46,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     def header(m: Column) -> Column:
         own = m["who"] == F.col("speaker")
         name = (F.when(own, "assistant").when(m["who"].isin(*FRAMING), m["who"])
-                .otherwise(F.concat(F.lit("user name="), m["who"])))
+                # a name stays within its line and opens no turn
+                .otherwise(F.concat(F.lit("user name="), F.translate(_escaped(m["who"]), "\r\n", "  "))))
         return F.concat(F.lit(OPEN), name, F.lit("\n"))
 
     body = lambda m: F.concat(m["said"], F.lit(CLOSE))
