@@ -120,10 +120,13 @@ def _one_object(body: Column) -> Column:
     """Whether the text is one JSON object and nothing else.
 
     Spark's JSON functions stop after the first value and accept single quotes.
+    More text after the object could end a list around it or an object around it,
+    but not both.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
     unquoted = F.regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"', "")
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone
+    return F.coalesce(F.json_object_keys(body).isNotNull() & in_list & in_object
                       & ~F.contains(unquoted, F.lit("'")), F.lit(False))
 
 

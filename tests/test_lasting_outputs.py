@@ -66,11 +66,12 @@ def test_only_decimal_numbers_are_numbers(spark, value, result):
 def test_ids_are_truncated_and_bodies_must_be_one_object(spark):
     text = json.dumps(BODY)
     bodies = [json.dumps(BODY | {"id": "122.9999999"}), text + "<html>", f"{text} {text}",
-              text.replace('"', "'"), json.dumps(BODY | {"name": 'L\'Aquila "x"'})]
+              text.replace('"', "'"), f"{text}]<html>", text + "]{}", f"{text}],[{text}",
+              json.dumps(BODY | {"name": 'L\'Aquila "x" ]}'}), f"\n {text} \r\n"]
     rows = to_observations(spark.createDataFrame(list(enumerate(bodies)), "i int, body string"))
     rows = {r.i: r for r in rows.collect()}
     assert rows[0].observation.id == 122
-    assert [rows[i].error for i in range(1, 5)] == ["not_json"] * 3 + [None]
+    assert [rows[i].error for i in range(1, 9)] == ["not_json"] * 6 + [None] * 2
 
 
 def test_upper_case_does_not_depend_on_the_locale(spark):
