@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from keyedlog.operators import tables
 from keyedlog.operators.payloads import READINGS, SCHEMA_ID, Registry, decode_frames
 from keyedlog.operators.weather import READING_FIELDS
+from keyedlog.sources import appends
 
 SNAPSHOT_COLUMNS = ["city", *READING_FIELDS, "timestamp", "partition", "offset"]
+SNAPSHOT_SCHEMA = (f"city string, {', '.join(f'{field} int' for field in READING_FIELDS)}, "
+                   "timestamp timestamp, partition int, offset bigint")
 
 
 def decode_readings_topic(topic: DataFrame, registry: Registry, reader_id: int) -> DataFrame:
@@ -24,15 +27,14 @@ def decode_readings_topic(topic: DataFrame, registry: Registry, reader_id: int)
                      "source_partition", "source_offset")
 
 
-def merge_snapshot(spark: SparkSession, snapshot_path: str, batch: DataFrame,
-                   new_path: str) -> DataFrame:
-    """Upsert a batch of readings into a stored latest-readings snapshot.
+def merge_snapshot(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of readings into the stored latest-readings table under ``table``.
 
     For each city the later of the stored row and the batch's latest record
-    (timestamp, partition, offset) is kept.  Plain Parquet has no in-place
-    update, so the merged snapshot is written as a new version at ``new_path``.
+    (timestamp, partition, offset) is kept.  The table has one name and numbered
+    versions: readers see the old one until the new one is finished, also after a
+    crash.  Merging the same batch again changes nothing.
     """
-    stored = spark.read.parquet(snapshot_path).select(*SNAPSHOT_COLUMNS)
-    merged = tables.upsert(stored, batch.select(*SNAPSHOT_COLUMNS), ["city"], tables.ARRIVAL)
-    merged.write.mode("overwrite").parquet(new_path)
-    return spark.read.parquet(new_path)
+    stored = appends.current(spark, table, SNAPSHOT_SCHEMA)
+    appends.replace(tables.upsert(stored, batch.select(*SNAPSHOT_COLUMNS), ["city"], tables.ARRIVAL), table)
+    return appends.current(spark, table, SNAPSHOT_SCHEMA)
