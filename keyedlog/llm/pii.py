@@ -40,6 +40,8 @@ NEARBY = 60
 CONFIDENCE = 1.96
 GENERALIZE = 0.6
 REMOVE = 0.9
+#: Size of the filter that words pass before they are compared with terms.
+FILTER_BITS = 1 << 24
 
 
 def _digits(match: Column) -> Column:
@@ -84,21 +86,44 @@ def _terms(text: Column, at: Column, end: Column) -> Column:
     return F.transform(whole, lambda s: F.lower(s["match"]))
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """(hash, entity, near): one row per entity in a text, with the terms around it."""
-    t = F.col("text")
-    found = texts.select("hash", "text", F.explode(find_formats(t)).alias("s"))
-    near = F.concat(_terms(t, F.greatest(F.col("s.start") - NEARBY, F.lit(0)), F.col("s.start")),
-                    _terms(t, F.col("s.end"), F.least(F.col("s.end") + NEARBY, F.length(t))))
-    value = F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.match"))).otherwise(
-        F.lower(F.col("s.match")))
-    return found.select("hash", F.xxhash64("s.kind", value).alias("entity"), near.alias("near"))
+def _around(text: Column, s: Column) -> Column:
+    """The terms on both sides of an entity."""
+    return F.array_distinct(F.concat(
+        _terms(text, F.greatest(s["start"] - NEARBY, F.lit(0)), s["start"]),
+        _terms(text, s["end"], F.least(s["end"] + NEARBY, F.length(text)))))
+
+
+def _entity(s: Column) -> Column:
+    value = F.when(s["kind"].isin("card", "phone"), _digits(s["match"])).otherwise(F.lower(s["match"]))
+    return F.xxhash64(s["kind"], value)
+
+
+def _among(terms: DataFrame) -> Column:
+    """``FILTER_BITS`` bits as an array of longs, with one set for every term.
+
+    The array has the same size however many terms there are, so every task can
+    hold it; more terms only let more other words pass ``_passes``.
+    """
+    place = terms.select(_place(F.col("term")).alias("place"))
+    masks = place.groupBy(F.shiftright("place", 6).alias("id")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("mask"))
+    rows = terms.sparkSession.range(FILTER_BITS >> 6).join(masks, "id", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("mask", F.lit(0).cast("long")).alias("mask"))))
+    return rows.agg(F.transform(ordered, lambda x: x["mask"]).alias("bits")).scalar()
+
+
+def _place(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(FILTER_BITS).cast("long"))
+
+
+def _passes(bits: Column, term: Column) -> Column:
+    """False for most words that are not among the terms that ``bits`` was made of."""
+    place = _place(term)
+    return F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
-def _text_words(texts: DataFrame) -> DataFrame:
-    """(hash, word) for every different word of every text, as it is written there."""
-    letters = F.regexp_replace("text", r"[^\p{L}]+", " ")
-    return texts.select("hash", F.explode(F.array_distinct(words(letters))).alias("word"))
+def _text_terms(text: Column) -> Column:
+    return F.array_distinct(words(F.lower(F.regexp_replace(text, r"[^\p{L}]+", " "))))
 
 
 def _at_least(part: Column, whole: Column) -> Column:
@@ -109,23 +134,49 @@ def _at_least(part: Column, whole: Column) -> Column:
         p * (1 - p) / whole + z / (4 * whole * whole))) / (1 + z / whole)
 
 
-def disclosing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) for terms near an entity; all counts are numbers of texts."""
-    n = float(texts.count())
-    pairs = (mentions.select("hash", "entity", F.explode("near").alias("term")).distinct()
-             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")))
+def _disclosure(n_both: str, n_term: str) -> Column:
+    known = F.log(F.col("n") / F.col("n_entity"))
+    return F.try_divide(F.log(_at_least(F.col(n_both), F.col(n_term))) + known, known)
+
+
+def candidate_terms(mentions: DataFrame, n: int) -> DataFrame:
+    """(term, n_both, n_entity, n) of terms that may disclose an entity, for ``n`` different texts.
+
+    A term stands in at least as many texts as it does near any entity, so that
+    number gives an upper bound of its disclosure; few common words reach it.
+    """
+    near = mentions.select("hash", "entity", F.explode("near").alias("term")).distinct()
+    pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     entities = (mentions.select("hash", "entity").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
-    letters = F.lower(F.regexp_replace("text", r"[^\p{L}]+", " "))
-    frequency = (texts.select(F.explode(F.array_distinct(words(letters))).alias("term"))
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    known = F.log(F.lit(n) / F.col("n_entity"))
-    disclosure = F.try_divide(F.log(_at_least(F.col("n_both"), F.col("n_term"))) + known, known)
-    return (pairs.join(entities, "entity").join(frequency, "term")
-            .select("entity", "term", disclosure.alias("disclosure"))
+    least = near.select("hash", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    return (pairs.join(entities, "entity").join(least, "term").withColumn("n", F.lit(float(n)))
+            .where(_disclosure("n_both", "n_near") >= GENERALIZE)
+            .select("term", "n_both", "n_entity", "n").distinct())
+
+
+def disclosing_terms(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(term, disclosure) of the candidates that disclose an entity, counted over all texts."""
+    held = texts.withColumn("bits", _among(candidates)).select("hash", F.explode(F.filter(
+        _text_terms(F.col("text")), lambda w: _passes(F.col("bits"), w))).alias("term")).distinct()
+    frequency = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    return (candidates.join(frequency, "term").groupBy("term")
+            .agg(F.max(_disclosure("n_both", "n_term")).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALIZE))
 
 
+def _marked(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(hash, terms) of texts with disclosing terms: every place where one stands, by start."""
+    passes = lambda w: _passes(F.col("bits"), w)
+    places = F.when(F.exists(_text_terms(F.col("text")), passes), F.filter(
+        match_spans(F.col("text"), TERM), lambda s: passes(F.lower(s["match"]))))
+    action = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalize")
+    found = texts.withColumn("bits", _among(terms)).select("hash", F.explode(places).alias("s")).select(
+        "hash", "s.start", "s.end", F.lower("s.match").alias("term")).distinct()
+    return found.join(terms, "term").groupBy("hash").agg(F.array_sort(F.collect_list(
+        F.struct("start", "end", action.alias("kind")))).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, ``formats`` (see ``find_formats``) and ``terms``.
 
@@ -133,6 +184,9 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     (start, end, kind), where kind is ``remove`` or ``generalize``.  Repeated
     rows stay repeated; null keys and null texts keep their row, without terms
     for the null text.
+
+    Texts are read three times but never shuffled or stored: copies are told by
+    their hash, and only words that may disclose something leave their text.
     """
     spark = docs.sparkSession
     folder = work_location(spark, "personal-data")
@@ -142,26 +196,22 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    texts = stored(docs.select(F.col(text).alias("text")).dropna().distinct().select(
-        F.xxhash64("text").alias("hash"), "text"), "texts")
-    mentions = stored(_mentions(texts), "mentions")
-    terms = stored(disclosing_terms(texts, mentions).groupBy("term").agg(
-        F.max("disclosure").alias("disclosure")), "terms")
-    action = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalize")
-    hits = stored(_text_words(texts).withColumn("term", F.lower("word")).join(terms, "term")
-                  .groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("word", action)))
-                                       .alias("actions")), "hits")
-    # only the words in question are looked up, so that long texts do not list all of theirs
-    wanted = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("actions"), "|"), F.lit(r")(?!\p{L})"))
-    marked = F.transform(match_spans(F.col("text"), wanted), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"),
-        F.element_at("actions", s["match"]).alias("kind")))
-    spans = stored(texts.join(hits, "hash").select("hash", marked.alias("terms")), "spans")
-    rows = docs.select(F.col(key).alias("__key"), F.xxhash64(text).alias("hash"),
-                       find_formats(F.col(text)).alias("formats"))
+    t = F.col("text")
+    texts = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("hash"), F.col(text).alias("text"))
+    described = F.transform(find_formats(t), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["match"].alias("match"),
+        _entity(s).alias("entity"), _around(t, s).alias("near")))
+    rows = stored(texts.select("key", "hash", described.alias("found")), "rows")
+    texts = texts.select("hash", "text").where("text IS NOT NULL")
+    n = rows.select("hash").dropna().distinct().count()
+    mentions = rows.select("hash", F.explode("found").alias("s")).select("hash", "s.entity", "s.near")
+    candidates = stored(candidate_terms(mentions, n), "candidates")
+    terms = stored(disclosing_terms(texts, candidates), "terms")
+    marked = stored(_marked(texts, terms), "marked")
+    formats = F.transform("found", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "match")]))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    return rows.join(spans, "hash", "left").select(
-        F.col("__key").alias(key), "formats", F.coalesce("terms", none).alias("terms"))
+    return rows.join(marked, "hash", "left").select(
+        F.col("key").alias(key), formats.alias("formats"), F.coalesce("terms", none).alias("terms"))
 
 
 def sanitize(text: Column, formats: Column, terms: Column) -> Column:

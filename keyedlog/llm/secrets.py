@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyedlog.llm.text import let, match_spans, masked
+from keyedlog.llm.text import let, masked, match_spans, scan
 
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"""([A-Za-z0-9+/_.=-]+)""")
@@ -33,7 +33,6 @@ SCOPE_BREAK = r"\n[\x20\t\r]*\n"
 #: or what follows a colon or an equals sign.
 SEGMENT = (r"(?:^|/)(?=[A-Za-z]*+[0-9])(?=[a-z0-9]*+[A-Z])(?=[A-Z0-9]*+[a-z])"
            r"[A-Za-z0-9]{20,}+(?:$|/)")
-PART = "struct<start:int,rank:int,end:int,kind:string,role:string,value:boolean>"
 
 
 def _parts(text: Column) -> Column:
@@ -58,17 +57,15 @@ def _value(text: Column, s: Column) -> Column:
 
 def _apart(ordered: Column) -> Column:
     """The parts without random strings that belong to a named part or are a piece of an address."""
-    start = F.struct(F.lit(0).alias("named"), F.lit(0).alias("endpoint"),
-                     F.array().cast(f"array<{PART}>").alias("kept"))
+    def step(last: Column, p: Column) -> Column:
+        end = lambda name, *kinds: F.when(p["kind"].isin(*kinds), p["end"]).otherwise(last[name]).alias(name)
+        return F.struct(end("named", "assign", "user"), end("endpoint", "endpoint"))
 
-    def step(acc: Column, p: Column) -> Column:
-        end = lambda name, *kinds: F.when(p["kind"].isin(*kinds), p["end"]).otherwise(acc[name]).alias(name)
-        inside = (p["kind"] == "random") & (
-            (p["start"] < acc["named"]) | ((p["start"] < acc["endpoint"]) & ~p["value"]))
-        return F.struct(end("named", "assign", "user"), end("endpoint", "endpoint"), F.when(inside, acc["kept"]).otherwise(
-            F.concat(acc["kept"], F.array(p))).alias("kept"))
-
-    return F.aggregate(ordered, start, step, lambda acc: acc["kept"])
+    ends = scan(ordered, F.struct(F.lit(0).alias("named"), F.lit(0).alias("endpoint")), step)
+    inside = lambda p, last: (p["kind"] == "random") & (
+        (p["start"] < last["named"]) | ((p["start"] < last["endpoint"]) & ~p["value"]))
+    kept = F.zip_with(ordered, ends, lambda p, last: F.when(~inside(p, last), p))
+    return F.filter(kept, lambda p: p.isNotNull())
 
 
 def _before(ordered: Column) -> Column:
@@ -77,18 +74,12 @@ def _before(ordered: Column) -> Column:
     A pair needs a secret: an address beside a user name opens nothing.
     """
     none = F.lit(None).cast("int")
-    start = F.struct(none.alias("secret"), none.alias("other"),
-                     F.array().cast("array<int>").alias("found"))
-
-    def step(acc: Column, p: Column) -> Column:
-        secret = p["role"] == "secret"
-        return F.struct(
-            F.when(secret, p["start"]).otherwise(acc["secret"]).alias("secret"),
-            F.when(secret, acc["other"]).otherwise(p["start"]).alias("other"),
-            F.concat(acc["found"], F.array(F.when(secret, acc["other"]).otherwise(acc["secret"])))
-            .alias("found"))
-
-    return F.aggregate(ordered, start, step, lambda acc: acc["found"])
+    secret = lambda p: p["role"] == "secret"
+    starts = scan(ordered, F.struct(none.alias("secret"), none.alias("other")), lambda last, p: F.struct(
+        F.when(secret(p), p["start"]).otherwise(last["secret"]).alias("secret"),
+        F.when(secret(p), last["other"]).otherwise(p["start"]).alias("other")))
+    return F.zip_with(ordered, starts, lambda p, last:
+                      F.when(secret(p), last["other"]).otherwise(last["secret"]))
 
 
 def _linked(parts: Column) -> Column:
@@ -114,11 +105,9 @@ def find_secrets(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     # no pattern crosses a line break, so scopes can be scanned one by one
-    blocks = F.concat(match_spans(text, SCOPE_BREAK), F.array(F.struct(
-        F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("match"))))
-    starts = lambda b: F.concat(F.array(F.lit(0)), F.transform(b, lambda s: s["end"]))
-    scopes = let(blocks, lambda b: F.zip_with(b, F.slice(starts(b), 1, F.size(b)), lambda s, at:
-                 F.struct(at.alias("at"), F.substring(text, at + 1, s["start"] - at).alias("text"))))
+    starts = F.concat(F.array(F.lit(0)), F.transform(match_spans(text, SCOPE_BREAK), lambda s: s["end"]))
+    scopes = F.zip_with(F.split(text, SCOPE_BREAK, -1), starts, lambda scope, at: F.struct(
+        at.alias("at"), scope.alias("text")))
     found = F.flatten(F.transform(scopes, lambda s: F.transform(
         _linked(_parts(s["text"])), lambda p: F.struct(
             (p["start"] + s["at"]).alias("start"), (p["end"] + s["at"]).alias("end"),

@@ -33,6 +33,8 @@ DICTIONARY_BYTES = 16_384
 #: Records whose first bytes train an archive's dictionary.
 TRAINING_RECORDS, TRAINING_BYTES = 64, 4_096
 LEVEL = 1
+#: Compressed bytes that are decoded at once.
+PIECE = 16_384
 PAGE = "urn:page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, "
@@ -127,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
 def frames(data: bytes) -> Iterator[bytes | str]:
     """The decoded records of an archive; a frame that cannot be decoded gives its error."""
-    at, expand = 0, zstandard.ZstdDecompressor()
+    at, view, expand = 0, memoryview(data), zstandard.ZstdDecompressor()
     while at < len(data):
         head = data[at:at + 8]
         if len(head) == 8 and 0x184D2A50 <= (magic := struct.unpack("<II", head)[0]) <= 0x184D2A5F:
@@ -140,13 +142,16 @@ def frames(data: bytes) -> Iterator[bytes | str]:
             at += 8 + size
             continue
         try:
-            frame = expand.decompressobj()
-            out = frame.decompress(memoryview(data)[at:])
+            # what follows a frame is copied, so an archive is handed over in small pieces
+            frame, out, fed = expand.decompressobj(), [], at
+            while not frame.eof and fed < len(data):
+                out.append(frame.decompress(view[fed:fed + PIECE]))
+                fed = min(fed + PIECE, len(data))
             if not frame.eof:
                 yield "cut short"
                 return
-            at = len(data) - len(frame.unused_data)
-            yield out
+            at = fed - len(frame.unused_data)
+            yield b"".join(out)
         except zstandard.ZstdError as e:
             yield f"bad frame: {e}"
             following = data.find(FRAME, at + 4)

@@ -82,6 +82,14 @@ def test_damaged_records_are_reported():
     assert errors[:2] == [None, "payload differs from its header"] and errors[2]
 
 
+def test_records_longer_than_a_piece_and_archives_of_many_records():
+    texts = [random.Random(n).randbytes(n % 5 * warc.PIECE + n) for n in range(40)] + [b"x"] * 20_000
+    records = [warc.record(n, "u", t, None, "2024-01-01T00:00:00Z") for n, t in enumerate(texts)]
+    head, squeeze = warc.archive(records)
+    found = [warc.parse(f) for f in warc.frames(head + b"".join(map(squeeze.compress, records)))]
+    assert [r["payload"] for r in found] == texts and not any(r["error"] for r in found)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     rows = queries.identify_language(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
