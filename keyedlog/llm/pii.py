@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedlog.llm.text import let, masked, match_spans, words
+from keyedlog.llm.text import let, masked, match_spans
 from keyedlog.session import work_location
 
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -123,7 +123,8 @@ def _passes(bits: Column, term: Column) -> Column:
 
 
 def _text_terms(text: Column) -> Column:
-    return F.array_distinct(words(F.lower(F.regexp_replace(text, r"[^\p{L}]+", " "))))
+    """The different lower-cased words of a text; the text is named once, so it is split once."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
 
 
 def _at_least(part: Column, whole: Column) -> Column:
