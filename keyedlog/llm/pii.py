@@ -156,11 +156,20 @@ def candidate_terms(mentions: DataFrame, n: int) -> DataFrame:
             .select("term", "n_both", "n_entity", "n").distinct())
 
 
-def disclosing_terms(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(term, disclosure) of the candidates that disclose an entity, counted over all texts."""
-    held = texts.withColumn("bits", _among(candidates)).select("hash", F.explode(F.filter(
-        _text_terms(F.col("text")), lambda w: _passes(F.col("bits"), w))).alias("term")).distinct()
-    frequency = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+def disclosing_terms(texts: DataFrame, candidates: DataFrame, copied: DataFrame) -> DataFrame:
+    """(term, disclosure) of the candidates that disclose an entity, counted over all texts.
+
+    Words of the texts whose hash is in ``copied`` leave their task with the
+    hash, to count once; all others are summed where they are read.
+    """
+    known = texts.withColumn("bits", _among(candidates)).withColumn(
+        "copies", _among(copied.select(F.col("hash").alias("term"))))
+    held = known.select(
+        F.when(_passes(F.col("copies"), F.col("hash")), F.col("hash")).alias("copied"),
+        F.explode(F.filter(_text_terms(F.col("text")), lambda w: _passes(F.col("bits"), w))).alias("term"))
+    once = F.when(F.col("copied").isNull(), F.col("n")).otherwise(1)
+    frequency = (held.groupBy("term", "copied").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("term").agg(F.sum(once).alias("n_term")))
     return (candidates.join(frequency, "term").groupBy("term")
             .agg(F.max(_disclosure("n_both", "n_term")).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALIZE))
@@ -207,7 +216,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     n = rows.select("hash").dropna().distinct().count()
     mentions = rows.select("hash", F.explode("found").alias("s")).select("hash", "s.entity", "s.near")
     candidates = stored(candidate_terms(mentions, n), "candidates")
-    terms = stored(disclosing_terms(texts, candidates), "terms")
+    copied = rows.dropna(subset="hash").groupBy("hash").count().where("count > 1")
+    terms = stored(disclosing_terms(texts, candidates, copied), "terms")
     marked = stored(_marked(texts, terms), "marked")
     formats = F.transform("found", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "match")]))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
