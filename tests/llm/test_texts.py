@@ -56,6 +56,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.clean(rows, bench.limit(0)).count() == 7
 
 
+def test_edits_within_a_character_of_several_bytes(spark):
+    """The bytes of é and è begin alike, so the best match ends between them."""
+    item = "é" + "the quick brown fox jumps over the lazy dog near the river bank" + "é"
+    texts = [item.replace("é", "è"), f"ü {item[:-1]}è ü", f"ü{item[:20]}x{item[20:]}ü"]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][h.start:h.end] for h in r.hits]
+             for r in decontaminate.find_items(rows, bench).collect()}
+    assert found[0] == [texts[0]]
+    for n, end in ((1, "bankè"), (2, "banké")):
+        assert len(found[n]) == 1 and found[n][0].endswith(end)
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     rows = [(i, f"http://example.org/{i}", f"<p>page {i % 40} é</p>" * 9) for i in range(120)]
     rows += [(500, None, None), (501, "http://example.org/ü x", "")]
