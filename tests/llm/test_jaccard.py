@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from keyedlog.llm import jaccard
 from keyedlog.llm.graph import components
 
@@ -66,6 +68,20 @@ def test_equals_all_pairs_in_families_of_copies(spark, monkeypatch):
     assert found(docs, shingle=5, percent=80) == plain(rows, 5, 80)
 
 
+def test_only_texts_of_like_size_stay_on_a_page(spark):
+    rng = random.Random(2)
+    rows = sorted({(n, rng.randrange(1, 400), rng.randrange(30)) for n in range(300)})
+    fits = lambda a, b: 90 * max(a, b) <= 100 * min(a, b)
+    want = {(a, b) for a, m, p in rows for b, n, q in rows if a < b and p == q and fits(m, n)}
+    pages = {}
+    for r in jaccard._by_size(spark.createDataFrame(rows, "node long, size long, page long"),
+                              lambda a, b: 90 * F.greatest(a, b) <= 100 * F.least(a, b)).collect():
+        pages.setdefault(r.page, []).append((r.node, r.size))
+    got = {(a, b) for page in pages.values() for a, m in page for b, n in page if a < b and fits(m, n)}
+    assert got == want
+    assert {node for page in pages.values() for node, _ in page} == {node for pair in want for node in pair}
+
+
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []
 
