@@ -2,11 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from keyedlog.llm import jaccard
 from keyedlog.llm.graph import components
+from keyedlog.session import checkpoint_root
 
 
 def plain(rows, shingle=3, percent=90):
@@ -82,6 +84,16 @@ def test_only_texts_of_like_size_stay_on_a_page(spark):
     assert {node for page in pages.values() for node, _ in page} == {node for pair in want for node in pair}
 
 
+def test_only_the_table_behind_the_result_stays_stored(spark):
+    shared = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(shared.glob("similar-texts-*/*"))
+    rows = [(n, " ".join(f"w{k}" for k in range(n % 3, 60))) for n in range(9)] + [(9, "other words"), (10, None)]
+    linked = jaccard.link(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {f.name for f in set(shared.glob("similar-texts-*/*")) - before} == {"rows"}
+    for _ in range(2):
+        assert sorted(tuple(r) for r in linked.collect()) == plain(rows)
+
+
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []
 
