@@ -140,6 +140,30 @@ def test_licence_notices(spark, sf001):
     assert {(r.doc_id, r.line, r.family) for r in found if r.family != "unknown"} == {(1, 1, "mit"), (5, 0, "gpl")}
 
 
+def test_licence_learning_takes_few_tasks_whatever_the_shuffle(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(9)))
+                                  for i in range(200)], "doc_id long, text string")
+    own = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in own}
+    context = spark.sparkContext
+    try:
+        for k, v in own.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("licence learning", "learn")
+        licenses.learn(docs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("licence learning")
+              for s in status.getJobInfo(job).stageIds]
+    passes = [s.numTasks for s in stages if s and "LossFunction" in s.name]
+    assert passes and max(passes) <= licenses.LEARNING_TASKS
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # made-up turns
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
