@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from compare import assert_same
@@ -62,3 +64,45 @@ def test_bursts_across_a_window_boundary(spark):
         "span_peak", "split_burst").collect()
     assert sorted(map(tuple, got)) == [("a", 18, 41, 5, 2, 4, True), ("a", 62, 62, 1, 1, 1, False),
                                        ("b", 5, 5, 1, 1, 1, False)]
+
+
+def _second_sessions(rows, gap, size):
+    """(user, first, last, records, busiest window, busiest span) of (user, second) rows, one by one."""
+    sessions = []
+    for user, at in sorted(rows):
+        if sessions and sessions[-1][0] == user and at - sessions[-1][1][-1] <= gap:
+            sessions[-1][1].append(at)
+        else:
+            sessions.append((user, [at]))
+    return [(user, times[0], times[-1], len(times), max(Counter(t // size for t in times).values()),
+             max(sum(t <= x < t + size for x in times) for t in times)) for user, times in sessions]
+
+
+@pytest.mark.parametrize("gap,size", [(20, 20), (50, 20), (7, 30), (5000, 7000)])
+def test_sessions_over_many_slices(spark, gap, size):
+    from pyspark.sql import functions as F
+    from keyedlog.operators.sessions import user_sessions
+    # a is active for hours, b around the full hours, c rarely and before 1970, d in repeated instants
+    times = {"a": range(3000, 15000, 6), "b": [h * 3600 + s for h in range(5) for s in (-21, -20, -1, 0, 19, 40)],
+             "c": range(-9000, 9000, 1777), "d": [3599, 3599, 3600, 3600, 3600, 7199, 7220]}
+    rows = [(user, at) for user, all_at in times.items() for at in all_at]
+    log = [(user, "t", 0, i, at) for i, (user, at) in enumerate(rows)]
+    log += log[::9] + [(None, "t", 1, 0, 5), ("e", "t", 1, 1, None)]
+    df = spark.createDataFrame(log, "value string, topic string, partition int, offset bigint, s bigint")
+    got = user_sessions(df.withColumn("timestamp", F.timestamp_seconds("s")), f"{gap} seconds", f"{size} seconds").select(
+        "user", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "operations", "window_peak",
+        "span_peak").collect()
+    assert sorted(map(tuple, got)) == _second_sessions(rows, gap, size)
+
+
+def test_sessions_move_records_once(spark, tmp_path):
+    """The log is read once, and what is left to shuffle afterwards are sessions that cross slices."""
+    from pyspark.sql import functions as F
+    from keyedlog.operators.sessions import user_sessions
+    place = str(tmp_path / "log")
+    spark.range(1000).select(
+        F.lit("a").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") * 100).alias("timestamp")).write.parquet(place)
+    found = user_sessions(spark.read.parquet(place))
+    assert not [file for file in found.inputFiles() if place in file]
+    assert found.count() == 1000
