@@ -52,16 +52,20 @@ def fan_out_handler(branches: dict[str, Callable[[DataFrame, int], DataFrame]],
                     write: Callable[[DataFrame, str, int], None] = write_batch) -> BatchFn:
     """One micro-batch feeding several outputs: computed once, each branch written.
 
-    The batch is persisted so the branches share its upstream work; ``write``
-    stores the rows of a branch in ``out/<branch>`` under the batch's number.
+    The batch is persisted so the branches share its upstream work; a batch that
+    its caller has persisted stays so, for what the caller does with it next.
+    ``write`` stores the rows of a branch in ``out/<branch>`` under the batch's number.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        shared = batch.is_cached
+        if not shared:
+            batch.persist()
         try:
             for name, make in branches.items():
                 write(make(batch, batch_id), f"{out}/{name}", batch_id)
         finally:
-            batch.unpersist()
+            if not shared:
+                batch.unpersist()
     return handle
 
 

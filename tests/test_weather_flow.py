@@ -75,3 +75,19 @@ def test_flow_after_stops(spark, odd, tmp_path, monkeypatch, stop):
     assert {r.name for r in upper.select("record.name").distinct().collect()} == {row[0] for row in expected}
     rejects = appends.read(spark, f"{out}/observations/rejects", "fetch_id bigint, reason string")
     assert rejects.where("reason IS NOT NULL").count() == responses.count() - total
+
+
+def test_cities_reuse_decoded_records(spark, odd, tmp_path, monkeypatch):
+    """The table of cities is made from the cached batch that the topics were written from."""
+    reg, landed, replace, cached = payloads.registry(spark, odd), str(tmp_path / "landed"), appends.replace, []
+
+    def seen(rows, *args, **kwargs):
+        cached.append("InMemoryRelation" in rows._jdf.queryExecution().withCachedData().toString())
+        replace(rows, *args, **kwargs)
+
+    monkeypatch.setattr(appends, "replace", seen)
+    write_response_files(spark.read.parquet(f"{odd}/weather_responses.parquet"), landed)
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    streams.responses_to_cities(spark, landed, str(tmp_path / "out"), reg)
+    assert cached and all(cached)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
