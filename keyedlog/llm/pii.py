find_personal_data: measure only the passages that hold a disclosing term

Symptom: the personal data query used 977 CPU seconds a GB, most of them to place the few words that give a person away.
Evidence: one stage took 58 of its task seconds over 0.10 GB; it worked out the position of every word of a text and then dropped nearly all of them.
Fix: texts are cut into passages of up to eight words, and only passages with such a word are taken apart.
Effect: at 0.6 GB of input CPU 907 -> 714 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 141 -> 140 MB; at 6 GB of input CPU 7097 -> 5252 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 24.68 GB, longest task 103 -> 43 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 436 -> 434 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -34,6 +34,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){1
 SPANS = "array<struct<start:int,end:int,kind:string,match:string>>"
 #: Words that can give a person away.
 TERM = r"\p{L}{3,}"
+#: Up to eight words with what lies between them.
+PASSAGE = r"\p{L}++(?:\P{L}++\p{L}++){0,7}+"
 #: Characters read on either side of an entity.
 NEARBY = 60
 #: Standard deviations between an estimate and the lower end of its interval.
@@ -176,15 +178,23 @@ def disclosing_terms(texts: DataFrame, candidates: DataFrame, copied: DataFrame)
 
 
 def _marked(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(hash, terms) of texts with disclosing terms: every place where one stands, by start."""
+    """(hash, terms) of texts with disclosing terms: every place where one stands, by start.
+
+    To place a word, all words before it are measured, so only passages that hold a term are
+    taken apart.  Their length is limited, as each is taken apart once for every such word.
+    """
     among = _among(terms)
     holders = texts.select("hash", F.explode(_text_terms(F.col("text"))).alias("term")).where(
         _passes(among, F.col("term"))).select(F.col("hash").alias("term"))
     action = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalize")
-    found = texts.where(_passes(_among(holders), F.col("hash"))).select(
-        "hash", F.explode(match_spans(F.col("text"), TERM)).alias("s")).select(
-        "hash", "s.start", "s.end", F.lower("s.match").alias("term")).where(
-        _passes(among, F.col("term"))).distinct()
+    passages = texts.where(_passes(_among(holders), F.col("hash"))).select(
+        "hash", F.explode(match_spans(F.col("text"), PASSAGE)).alias("passage")).select(
+        "hash", "passage", F.explode(F.regexp_extract_all("passage.match", F.lit(TERM), F.lit(0))).alias("word")).where(
+        _passes(among, F.lower("word")))
+    at = F.col("passage.start")
+    found = passages.select("hash", "passage", F.explode(match_spans(F.col("passage.match"), TERM)).alias("s")).select(
+        "hash", (at + F.col("s.start")).alias("start"), (at + F.col("s.end")).alias("end"),
+        F.lower("s.match").alias("term")).where(_passes(among, F.col("term"))).distinct()
     return found.join(terms, "term").groupBy("hash").agg(F.array_sort(F.collect_list(
         F.struct("start", "end", action.alias("kind")))).alias("terms"))
 
